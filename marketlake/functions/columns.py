@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+def hour_interval() -> Column:
+    """A one-hour interval, to add to timestamps."""
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def col(c: str | Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import HOUR, change, hour_start, ratio
+from marketlake.functions.columns import hour_interval, change, hour_start, ratio
 from marketlake.operators.asof import Right, asof_join, asof_join_many
 from marketlake.settings import FEATURES
 
@@ -37,7 +37,7 @@ def tvl_norm(panel: DataFrame, bars: int = 24, source: str = "chainstats") -> Da
               .agg(F.max_by("tvl_usd", F.struct("fetched_at", "tvl_usd")).alias("tvl")))
     w = _trailing("chain", bars)
     lo, hi = F.min("tvl").over(w), F.max("tvl").over(w)
-    return series.select("chain", "date", (F.col("date") + HOUR).alias("available_at"), "tvl",
+    return series.select("chain", "date", (F.col("date") + hour_interval()).alias("available_at"), "tvl",
                          F.when(hi != lo, (F.col("tvl") - lo) / (hi - lo)).alias("tvl_norm"))
 
 
@@ -47,7 +47,7 @@ def funding_rate_z(funding: DataFrame, bars: int = 168, min_obs: int = 12) -> Da
     w = _trailing("pair", bars)
     n, m, s = F.count("funding_rate").over(w), F.avg("funding_rate").over(w), F.stddev_samp("funding_rate").over(w)
     z = F.when((n >= min_obs) & (s != 0), (F.col("funding_rate") - m) / s)
-    return series.select("pair", "date", (F.col("date") + HOUR).alias("available_at"), "funding_rate",
+    return series.select("pair", "date", (F.col("date") + hour_interval()).alias("available_at"), "funding_rate",
                          n.cast("int").alias("n_obs"), z.alias("funding_rate_z"))
 
 
@@ -55,9 +55,9 @@ def oi_change(open_interest: DataFrame) -> DataFrame:
     """Hour-over-hour relative change of each pair's open interest; null across a gap
     or from a zero base."""
     series = last_per_bar(open_interest, "pair", "ts", "open_interest")
-    prev = series.select("pair", (F.col("date") + HOUR).alias("date"), F.col("open_interest").alias("_p"))
+    prev = series.select("pair", (F.col("date") + hour_interval()).alias("date"), F.col("open_interest").alias("_p"))
     return (series.join(prev, ["pair", "date"], "left")
-            .select("pair", "date", (F.col("date") + HOUR).alias("available_at"), "open_interest",
+            .select("pair", "date", (F.col("date") + hour_interval()).alias("available_at"), "open_interest",
                     change("open_interest", "_p").alias("oi_change")))
 
 
@@ -65,11 +65,11 @@ def sentiment_score(messages: DataFrame) -> DataFrame:
     """Reach-weighted mean sentiment per pair and hourly bar, over posts seen by the bar's close."""
     date = hour_start("ts")
     counted = messages.where(F.col("pair").isNotNull() & F.col("score").isNotNull()
-                             & (F.col("seen_at") <= date + HOUR))
+                             & (F.col("seen_at") <= date + hour_interval()))
     return (counted.groupBy("pair", date.alias("date"))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("weight").alias("weight_sum"),
                  F.sum(F.col("score") * F.col("weight")).alias("_sw"))
-            .select("pair", "date", (F.col("date") + HOUR).alias("available_at"), "messages", "weight_sum",
+            .select("pair", "date", (F.col("date") + hour_interval()).alias("available_at"), "messages", "weight_sum",
                     ratio("_sw", "weight_sum").alias("sentiment_score")))
 
 

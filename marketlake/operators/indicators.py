@@ -1,27 +1,21 @@
 """Exponential moving averages and the EMA crossover signals.
 
-The EMA is a recursion, e_t = e_(t-1) + a * (x_t - e_(t-1)), stepping once per row.
-It is computed in chunks (one UTC day of a key per chunk) so no task ever holds a
-whole series:
-
-1. Inside each (key, day) a running window sum gives the chunk-local EMA started
-   from zero, l_k = sum_i a * q^(k-i) * x_i with q = 1 - a. Powers stay within one
-   day, so they neither overflow nor lose precision.
-2. Each chunk is summarised by its length n and final local value L. A sequential
-   pass over the summaries of a key (one row per day, so tiny) carries the true EMA
-   across chunks: E_c = q^n * E_(c-1) + L_c, seeded with the key's first value.
-3. Every row adds the carried part back: e_k = l_k + q^(k+1) * E_(c-1).
-
-The previous row's EMA, which crossover signals need, is the lag inside the chunk and,
-for a chunk's first row, the carry itself, so no window spans a whole key.
+The EMA is a recursion, e_t = e_(t-1) + a * (x_t - e_(t-1)), stepping once per row,
+and crossover signals compare two EMAs exactly, ties included (a flat price keeps both
+EMAs equal, and any rounding difference would invent a cross). So the recursion runs
+as written, in order, per key: `applyInPandas` over the key's rows of an already
+aggregated bar table. A key's group is its bar history (one row per hour, 8,760 a
+year), which is bounded by the time span and not by the trade volume behind it;
+the raw data is reduced to bars by skew-proof aggregations before this step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +24,17 @@ def _alpha(span: float) -> float:
     return 2.0 / (span + 1.0)
 
 
+def ema_values(x: np.ndarray, span: float) -> np.ndarray:
+    """The EMA recursion over one ordered series, seeded with its first value."""
+    a = _alpha(span)
+    out = np.empty(len(x), dtype=float)
+    e = None
+    for i, v in enumerate(x):
+        e = float(v) if e is None else e + a * (float(v) - e)
+        out[i] = e
+    return out
+
+
 def ema(df: DataFrame, spans: dict[str, float], key: Sequence[str] = ("pair",), order: str = "open_time",
         value: str = "close", with_previous: bool = False) -> DataFrame:
     """Add one EMA column per entry of `spans` (column name -> span) over `value`,
@@ -37,61 +42,24 @@ def ema(df: DataFrame, spans: dict[str, float], key: Sequence[str] = ("pair",),
     row's EMA, null on a key's first row) and `_first` (true on a key's first row)."""
     key = list(key)
     names = list(spans)
-    chunk = F.date_trunc("day", F.col(order))
-    w = Window.partitionBy(*key, "_chunk").orderBy(order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_chunk", chunk).withColumn("_k", F.row_number().over(w) - 1)
-    for name in names:
-        a = _alpha(spans[name])
-        q = 1.0 - a
-        if q <= 0.0:
-            local = F.col(value) * F.lit(1.0)
-        else:
-            local = F.pow(F.lit(q), F.col("_k")) * F.sum(
-                F.lit(a) * F.col(value) * F.pow(F.lit(q), -F.col("_k"))).over(run)
-        df = df.withColumn(f"_l_{name}", local)
-
-    # 2: carry between chunks, one small sequential pass per key.
-    last = F.struct("_k", *[F.col(f"_l_{n}") for n in names])
-    summary = (df.groupBy(*key, "_chunk")
-               .agg(F.count(F.lit(1)).alias("_n"), F.max_by(last, "_k").alias("_last"),
-                    F.min_by(F.col(value), "_k").alias("_x0"))
-               .select(*key, "_chunk", "_n", "_x0", *[F.col(f"_last._l_{n}").alias(f"_L_{n}") for n in names]))
-    qs = {n: 1.0 - _alpha(spans[n]) for n in names}
-    key_fields = [summary.schema[k] for k in key]
-    carry_schema = T.StructType(key_fields + [T.StructField("_chunk", T.TimestampType())]
-                                + [T.StructField(f"_E_{n}", T.DoubleType()) for n in names]
-                                + [T.StructField("_first_chunk", T.BooleanType())])
+    fields = list(df.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names]
+    if with_previous:
+        fields += [T.StructField(f"{n}_prev", T.DoubleType()) for n in names]
+        fields.append(T.StructField("_first", T.BooleanType()))
+    schema = T.StructType(fields)
 
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="mergesort").reset_index(drop=True)
-        out = {k: pdf[k] for k in key}
-        out["_chunk"] = pdf["_chunk"]
-        first = pdf["_x0"].iloc[0]
+    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+        x = pdf[value].to_numpy(dtype=float)
         for n in names:
-            q = qs[n]
-            e_prev = float(first)
-            vals = []
-            for steps, local_end in zip(pdf["_n"].to_numpy(), pdf[f"_L_{n}"].to_numpy()):
-                vals.append(e_prev)
-                e_prev = (q ** int(steps)) * e_prev + float(local_end) if q > 0 else float(local_end)
-            out[f"_E_{n}"] = vals
-        out["_first_chunk"] = [True] + [False] * (len(pdf) - 1)
-        return pd.DataFrame(out)
+            pdf[n] = ema_values(x, spans[n])
+        if with_previous:
+            for n in names:
+                pdf[f"{n}_prev"] = pdf[n].shift(1)
+            pdf["_first"] = np.arange(len(pdf)) == 0
+        return pdf[[f.name for f in fields]]
 
-    carried = summary.groupBy(*key).applyInPandas(carry, carry_schema)
-    df = df.join(carried, key + ["_chunk"], "inner")
-    for name in names:
-        q = qs[name]
-        carried_part = F.pow(F.lit(q), F.col("_k") + 1) * F.col(f"_E_{name}") if q > 0 else F.lit(0.0)
-        df = df.withColumn(name, F.col(f"_l_{name}") + carried_part)
-    if with_previous:
-        df = df.withColumn("_first", F.col("_first_chunk") & (F.col("_k") == 0))
-        for name in names:
-            prev = F.when(F.col("_k") == 0, F.col(f"_E_{name}")).otherwise(F.lag(name).over(w))
-            df = df.withColumn(f"{name}_prev", F.when(~F.col("_first"), prev))
-    drop = ["_chunk", "_k", "_first_chunk"] + [f"_l_{n}" for n in names] + [f"_E_{n}" for n in names]
-    return df.drop(*drop)
+    return df.groupBy(*key).applyInPandas(per_key, schema)
 
 
 def crossover_signals(bars: DataFrame, fast: float = 12, slow: float = 26, key: Sequence[str] = ("pair",),

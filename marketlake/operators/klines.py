@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import HOUR
+from marketlake.functions.columns import hour_interval
 
 BAR_COLUMNS = ("pair", "open_time", "available_at", "open", "high", "low", "close", "volume",
                "fetched_at", "versions")
@@ -38,7 +38,7 @@ def quarantine(klines: DataFrame) -> DataFrame:
 
 def eligible(klines: DataFrame) -> DataFrame:
     """Valid rows of complete bars (fetched at or after the bar's end)."""
-    return klines.where(quarantine_reason().isNull() & (F.col("fetched_at") >= F.col("open_time") + HOUR))
+    return klines.where(quarantine_reason().isNull() & (F.col("fetched_at") >= F.col("open_time") + hour_interval()))
 
 
 def _winner_order() -> Column:
@@ -54,7 +54,7 @@ def merge_klines(klines: DataFrame) -> DataFrame:
     return (eligible(klines)
             .groupBy("pair", "open_time")
             .agg(F.max_by(row, _winner_order()).alias("b"), F.count(F.lit(1)).alias("n"))
-            .select("pair", "open_time", (F.col("open_time") + HOUR).alias("available_at"),
+            .select("pair", "open_time", (F.col("open_time") + hour_interval()).alias("available_at"),
                     "b.open", "b.high", "b.low", "b.close", "b.volume", "b.fetched_at",
                     F.col("n").cast("int").alias("versions")))
 
@@ -66,7 +66,7 @@ def merge_into(current: DataFrame, incoming: DataFrame) -> DataFrame:
     row = F.struct("open", "high", "low", "close", "volume", "fetched_at")
     return (both.groupBy("pair", "open_time")
             .agg(F.max_by(row, _winner_order()).alias("b"), F.sum("versions").alias("n"))
-            .select("pair", "open_time", (F.col("open_time") + HOUR).alias("available_at"),
+            .select("pair", "open_time", (F.col("open_time") + hour_interval()).alias("available_at"),
                     "b.open", "b.high", "b.low", "b.close", "b.volume", "b.fetched_at",
                     F.col("n").cast("int").alias("versions")))
 
@@ -78,5 +78,5 @@ def gaps(bars: DataFrame) -> DataFrame:
     hours = ((F.unix_seconds(F.col("open_time")) - F.unix_seconds(prev)) / 3600).cast("long")
     return (bars.select("pair", "open_time", prev.alias("prev"), hours.alias("h"))
             .where(F.col("h") > 1)
-            .select("pair", (F.col("prev") + HOUR).alias("gap_start"),
+            .select("pair", (F.col("prev") + hour_interval()).alias("gap_start"),
                     (F.col("h") - 1).cast("int").alias("missing_bars")))

@@ -16,7 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import HOUR
+from marketlake.functions.columns import hour_interval
 from marketlake.settings import FEATURES, WALK_FORWARD_DAYS
 
 DAY_S = 86_400
@@ -24,7 +24,7 @@ DAY_S = 86_400
 
 def with_label(features: DataFrame) -> DataFrame:
     """label = next close / close - 1 when the pair's next bar opens exactly one hour later."""
-    nxt = features.select("pair", (F.col("open_time") - HOUR).alias("open_time"), F.col("close").alias("_next"))
+    nxt = features.select("pair", (F.col("open_time") - hour_interval()).alias("open_time"), F.col("close").alias("_next"))
     return features.join(nxt, ["pair", "open_time"], "left") \
         .withColumn("label", F.col("_next") / F.col("close") - 1.0).drop("_next")
 

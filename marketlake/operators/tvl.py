@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import HOUR, change, hour_start, ratio, utc_day
+from marketlake.functions.columns import hour_interval, change, hour_start, ratio, utc_day
 
-_LATEST = F.struct("fetched_at", "payload_id")
+def _latest():
+    return F.struct("fetched_at", "payload_id")
 
 
 def latest(panel: DataFrame) -> DataFrame:
     """Per (source, chain): the latest row's fetched_at and tvl_usd, and the number of polls."""
     return (panel.groupBy("source", "chain")
-            .agg(F.max_by(F.struct("fetched_at", "tvl_usd"), _LATEST).alias("r"),
+            .agg(F.max_by(F.struct("fetched_at", "tvl_usd"), _latest()).alias("r"),
                  F.count(F.lit(1)).alias("polls"))
             .select("source", "chain", "r.fetched_at", "r.tvl_usd", "polls"))
 
@@ -26,8 +27,8 @@ def latest(panel: DataFrame) -> DataFrame:
 def daily_summary(panel: DataFrame) -> DataFrame:
     """Per (source, chain, UTC day): first, last, lowest and highest TVL and poll count."""
     return (panel.groupBy("source", "chain", utc_day("fetched_at").alias("day"))
-            .agg(F.min_by("tvl_usd", _LATEST).alias("first_tvl"),
-                 F.max_by("tvl_usd", _LATEST).alias("last_tvl"),
+            .agg(F.min_by("tvl_usd", _latest()).alias("first_tvl"),
+                 F.max_by("tvl_usd", _latest()).alias("last_tvl"),
                  F.min("tvl_usd").alias("min_tvl"), F.max("tvl_usd").alias("max_tvl"),
                  F.count(F.lit(1)).alias("polls")))
 
@@ -56,7 +57,7 @@ def source_diff(panel: DataFrame, tol: float = 0.02, left: str = "chainstats", r
     minus one and whether it exceeds `tol`."""
     hourly = (panel.where(F.col("source").isin(left, right))
               .groupBy("source", "chain", hour_start("fetched_at").alias("hour"))
-              .agg(F.max_by("tvl_usd", _LATEST).alias("tvl")))
+              .agg(F.max_by("tvl_usd", _latest()).alias("tvl")))
     a = hourly.where(F.col("source") == left).select("chain", "hour", F.col("tvl").alias(f"{left}_tvl"))
     b = hourly.where(F.col("source") == right).select("chain", "hour", F.col("tvl").alias(f"{right}_tvl"))
     diff = change(f"{right}_tvl", f"{left}_tvl")
@@ -72,13 +73,13 @@ def poll_gaps(health: DataFrame) -> DataFrame:
     hours = health.withColumn("hour", hour_start("fetched_at"))
     bounds = hours.groupBy("source").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     covered = hours.where(F.col("status") == "ok").select("source", "hour").distinct()
-    sentinels = (bounds.select("source", (F.col("lo") - HOUR).alias("hour"))
-                 .unionByName(bounds.select("source", (F.col("hi") + HOUR).alias("hour"))))
+    sentinels = (bounds.select("source", (F.col("lo") - hour_interval()).alias("hour"))
+                 .unionByName(bounds.select("source", (F.col("hi") + hour_interval()).alias("hour"))))
     w = Window.partitionBy("source").orderBy("hour")
     marks = covered.unionByName(sentinels).withColumn("prev", F.lag("hour").over(w))
     steps = ((F.unix_seconds("hour") - F.unix_seconds("prev")) / 3600).cast("long")
     return (marks.withColumn("steps", steps).where(F.col("steps") > 1)
-            .select("source", (F.col("prev") + HOUR).alias("gap_start"), F.col("hour").alias("gap_end"),
+            .select("source", (F.col("prev") + hour_interval()).alias("gap_start"), F.col("hour").alias("gap_end"),
                     (F.col("steps") - 1).cast("int").alias("hours")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.columns import HOUR, change, pair_base, pair_quote, ratio, seconds_between, utc_day
+from marketlake.functions.columns import hour_interval, change, pair_base, pair_quote, ratio, seconds_between, utc_day
 from marketlake.operators import candles as cdl
 from marketlake.operators import klines as kl
 from marketlake.operators import quotes as qt
@@ -173,7 +173,7 @@ def daily_candles(spark: SparkSession, root: str) -> DataFrame:
 def hourly_log_returns(bars: DataFrame) -> DataFrame:
     """r = ln(close / previous close) for bars whose pair has a bar exactly one hour
     earlier; an equi-join on (pair, open_time - 1 hour), so no window spans a pair."""
-    prev = bars.select("pair", (F.col("open_time") + HOUR).alias("open_time"), F.col("close").alias("_prev"))
+    prev = bars.select("pair", (F.col("open_time") + hour_interval()).alias("open_time"), F.col("close").alias("_prev"))
     return (bars.select("pair", "open_time", "close").join(prev, ["pair", "open_time"], "inner")
             .withColumn("r", F.log(F.col("close") / F.col("_prev"))))
 
