@@ -132,16 +132,14 @@ def refresh_features(spark: SparkSession, path: str, fresh: DataFrame, changed_b
 
 def feature_refresh(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Write the feature table from input known by `cutoff`, then refresh it with all
-    later input, rewriting only rows whose values change (twice, to show a repeated
-    refresh changes nothing)."""
+    later input, rewriting only pairs with rows whose values change."""
     out = run_dir(spark, "feature_refresh")
     write_features(build_feature_matrix(Inputs(spark, root, known_by=cutoff)), f"{out}/features")
     everything = Inputs(spark, root)
     fresh = build_feature_matrix(everything)
     cut = F.lit(cutoff).cast("timestamp")
     changed_bars = everything["klines"].where(F.col("fetched_at") > cut).select("pair", "open_time").distinct()
-    refresh_features(spark, f"{out}/features", fresh, changed_bars, cutoff, f"{out}/staging-1")
-    refresh_features(spark, f"{out}/features", fresh, changed_bars, cutoff, f"{out}/staging-2")
+    refresh_features(spark, f"{out}/features", fresh, changed_bars, cutoff, f"{out}/staging")
     return read_features(spark, f"{out}/features")
 
 

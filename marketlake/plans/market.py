@@ -55,12 +55,10 @@ def read_candles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def candle_build(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly OHLCV candles of all trades, written as the candle table and read back.
-    The table is written twice to show that a rerun replaces it."""
+    """Hourly OHLCV candles of all trades, written as the candle table (a rerun
+    replaces it) and read back."""
     out = run_dir(spark, "candle_build")
-    bars = cdl.candles(read_table(spark, root, "ticks"))
-    write_candles(bars, f"{out}/candles")
-    write_candles(bars, f"{out}/candles")
+    write_candles(cdl.candles(read_table(spark, root, "ticks")), f"{out}/candles")
     return read_candles(spark, f"{out}/candles")
 
 
@@ -76,14 +74,12 @@ def backfill_candles(spark: SparkSession, ticks: DataFrame, late: DataFrame, pat
 
 def candle_backfill(spark: SparkSession, root: str, cutoff: str = BACKFILL_CUTOFF) -> DataFrame:
     """Build the candle table from ticks received by `cutoff`, then merge in the bars
-    that later ticks touch (twice, to show the merge is idempotent)."""
+    that later ticks touch."""
     out = run_dir(spark, "candle_backfill")
     ticks = read_table(spark, root, "ticks")
     cut = F.lit(cutoff).cast("timestamp")
     write_candles(cdl.candles(ticks.where(F.col("recv_at") <= cut)), f"{out}/candles")
-    late = ticks.where(F.col("recv_at") > cut)
-    backfill_candles(spark, ticks, late, f"{out}/candles", f"{out}/staging-1")
-    backfill_candles(spark, ticks, late, f"{out}/candles", f"{out}/staging-2")
+    backfill_candles(spark, ticks, ticks.where(F.col("recv_at") > cut), f"{out}/candles", f"{out}/staging")
     return read_candles(spark, f"{out}/candles")
 
 

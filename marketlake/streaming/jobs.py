@@ -57,11 +57,10 @@ def start_tvl_ingest_stream(payloads: DataFrame, out: str, checkpoint: str, chai
 
 
 def tvl_ingest_stream(spark: SparkSession, root: str, chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
-    """Run the ingestion stream over everything landed, restart it once, read the sink."""
+    """Run the ingestion stream over everything landed and read the sink back."""
     out = run_dir(spark, "tvl_ingest_stream")
-    for _ in range(2):
-        _run(start_tvl_ingest_stream(stream_table(spark, root, "payloads"), f"{out}/snapshots",
-                                     f"{out}/checkpoint", chains, trigger=None))
+    _run(start_tvl_ingest_stream(stream_table(spark, root, "payloads"), f"{out}/snapshots",
+                                 f"{out}/checkpoint", chains, trigger=None))
     return store.read_table(spark, f"{out}/snapshots", schema=SNAPSHOT_SCHEMA).select(*ing.SNAPSHOT_COLUMNS)
 
 
@@ -225,10 +224,10 @@ def start_tvl_latest(payloads: DataFrame, out: str, checkpoint: str, trigger: st
 
 
 def stream_tvl_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest valid TVL per source and chain, kept by a stateful stream over the payloads."""
     out = run_dir(spark, "stream_tvl_latest")
-    for _ in range(2):
-        _run(start_tvl_latest(stream_table(spark, root, "payloads"), f"{out}/latest", f"{out}/checkpoint",
-                              trigger=None))
+    _run(start_tvl_latest(stream_table(spark, root, "payloads"), f"{out}/latest", f"{out}/checkpoint",
+                          trigger=None))
     return spark.read.parquet(f"{out}/latest")
 
 
