@@ -31,7 +31,7 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()), T.StructField("chain", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()),
     T.StructField("status", T.StringType()), T.StructField("tvl_usd", T.DoubleType()),
-    T.StructField("source", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("source", T.StringType()),
 ])
 
 
@@ -56,8 +56,8 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, out: str,
     written once and both tables are read from it, so they agree row for row. `shape`
     names the body layout when the source has no registered one."""
     outcomes = ing.poll_outcomes(payloads.where(F.col("source") == source), chains, shape=shape)
-    store.write_table(outcomes.withColumn("day", F.to_date("fetched_at")), f"{out}/outcomes", ["source", "day"])
-    logged = store.read_table(spark, f"{out}/outcomes", schema=OUTCOME_SCHEMA)
+    outcomes.write.mode("append").parquet(f"{out}/outcomes")
+    logged = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{out}/outcomes")
     write_snapshots(ing.to_snapshots(logged), f"{out}/snapshots")
     return store.read_table(spark, f"{out}/snapshots", schema=SNAPSHOT_SCHEMA).select(*ing.SNAPSHOT_COLUMNS)
 
