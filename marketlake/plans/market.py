@@ -67,8 +67,10 @@ def backfill_candles(spark: SparkSession, ticks: DataFrame, late: DataFrame, pat
     into the candle table at `path`; other bars are not rewritten. Returns the number
     of rewritten day partitions. Repeating it with the same late ticks changes nothing."""
     touched = late.select("pair", cdl.hour_start("ts").alias("date")).distinct()
-    affected = ticks.withColumn("date", cdl.hour_start("ts")).join(touched, ["pair", "date"], "left_semi")
-    fresh = cdl.candles(affected.drop("date")).withColumn("day", utc_day("date"))
+    # Deliveries of one trade are settled over all ticks first, so a late copy never
+    # displaces the copy received first, wherever its bar lies.
+    affected = cdl.unique_trades(ticks).join(touched, ["pair", "date"], "left_semi")
+    fresh = cdl.bars_from_trades(affected).withColumn("day", utc_day("date"))
     return store.upsert(spark, path, fresh, ["pair", "date"], "day", staging, CANDLE_SCHEMA)
 
 

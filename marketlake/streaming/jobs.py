@@ -69,7 +69,7 @@ def tvl_ingest_stream(spark: SparkSession, root: str, chains: Sequence[str] = DE
 def closed_candles(ticks: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     """Hourly candles of a trade stream, each emitted once when the watermark passes its
     end; repeated deliveries are dropped within the watermark."""
-    dedup = ticks.withWatermark("ts", watermark).dropDuplicates(["pair", "trade_id", "ts"])
+    dedup = ticks.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["pair", "trade_id"])
     order = F.struct("ts", "trade_id")
     return (dedup.groupBy("pair", F.window("ts", HOURLY).alias("w"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
