@@ -39,16 +39,29 @@ class Inputs:
             t["funding"] = t["funding"].where(F.col("ts") <= cut)
             t["open_interest"] = t["open_interest"].where(F.col("ts") <= cut)
         self.tables = t
+        self.spark = spark
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
 
-def build_feature_matrix(inputs: Inputs) -> DataFrame:
-    bars = kl.merge_klines(inputs["klines"])
-    panel = ing.chain_panel(inputs["payloads"])
-    return ft.feature_matrix(bars, ft.sentiment_score(inputs["messages"]), ft.tvl_norm(panel),
-                             ft.funding_rate_z(inputs["funding"]), ft.oi_change(inputs["open_interest"]),
+def build_feature_matrix(inputs: Inputs, stage: str | None = None) -> DataFrame:
+    """The feature matrix of `inputs`. With `stage`, the final bars and the four feature
+    tables are written there first and read back: each is computed once instead of
+    once per join branch, and a lost executor recomputes from those files, not from
+    the raw tables."""
+    parts = {
+        "bars": kl.merge_klines(inputs["klines"]),
+        "sentiment": ft.sentiment_score(inputs["messages"]),
+        "tvl": ft.tvl_norm(ing.chain_panel(inputs["payloads"])),
+        "funding_z": ft.funding_rate_z(inputs["funding"]),
+        "oi": ft.oi_change(inputs["open_interest"]),
+    }
+    if stage is not None:
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{stage}/{name}")
+            parts[name] = inputs.spark.read.schema(df.schema).parquet(f"{stage}/{name}")
+    return ft.feature_matrix(parts["bars"], parts["sentiment"], parts["tvl"], parts["funding_z"], parts["oi"],
                              inputs["pair_chain"])
 
 
@@ -93,13 +106,13 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The model feature table, written partitioned by pair and read back."""
     out = run_dir(spark, "feature_matrix")
-    write_features(build_feature_matrix(Inputs(spark, root)), f"{out}/features")
+    write_features(build_feature_matrix(Inputs(spark, root), f"{out}/stage"), f"{out}/features")
     return read_features(spark, f"{out}/features")
 
 
 def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of each pair's bars carrying each feature, and all four at once."""
-    fm = build_feature_matrix(Inputs(spark, root))
+    fm = build_feature_matrix(Inputs(spark, root), f"{run_dir(spark, 'feature_coverage')}/stage")
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()
@@ -134,9 +147,10 @@ def feature_refresh(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF
     """Write the feature table from input known by `cutoff`, then refresh it with all
     later input, rewriting only pairs with rows whose values change."""
     out = run_dir(spark, "feature_refresh")
-    write_features(build_feature_matrix(Inputs(spark, root, known_by=cutoff)), f"{out}/features")
+    write_features(build_feature_matrix(Inputs(spark, root, known_by=cutoff), f"{out}/stage-known"),
+                   f"{out}/features")
     everything = Inputs(spark, root)
-    fresh = build_feature_matrix(everything)
+    fresh = build_feature_matrix(everything, f"{out}/stage-all")
     cut = F.lit(cutoff).cast("timestamp")
     changed_bars = everything["klines"].where(F.col("fetched_at") > cut).select("pair", "open_time").distinct()
     refresh_features(spark, f"{out}/features", fresh, changed_bars, cutoff, f"{out}/staging")

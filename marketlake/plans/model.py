@@ -12,7 +12,7 @@ from marketlake.settings import FEATURES
 
 
 def _features(spark: SparkSession, root: str, out: str) -> DataFrame:
-    write_features(build_feature_matrix(Inputs(spark, root)), f"{out}/features")
+    write_features(build_feature_matrix(Inputs(spark, root), f"{out}/stage"), f"{out}/features")
     return read_features(spark, f"{out}/features")
 
 
