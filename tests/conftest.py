@@ -31,5 +31,6 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_dir(), "..", "odd") if not os.path.isdir(os.path.join(data_dir(), "odd")) \
-        else os.path.join(data_dir(), "odd")
+    """The small dirty copy of the tables, beside the scale folders."""
+    inside = os.path.join(data_dir(), "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(os.path.normpath(data_dir())), "odd")
