@@ -1,21 +1,20 @@
 """Removal of long passages that an earlier document already has, by recompression.
 
 A repeated passage is a run of `window` consecutive words that also starts in a document with
-a smaller id. The search follows recompression: rounds rename runs of equal symbols and
-pairs of neighbouring symbols, so texts shrink into sequences of higher symbols. A name is a
-hash of what it stands for and the choice of pairs depends on names alone, so all tasks of a
-Spark job give equal passages the same interior symbols without sharing a dictionary.
-
-Why no repeat is missed: in a round, whether two neighbours join depends on them and their
-own neighbours, so two copies of a window can differ in at most two symbols at each end.
-After `ROUNDS` rounds, what remains in common still holds `_common(window)` words of
-identical symbols. Of these, each span of `_common - 2**ROUNDS + 1` words marks its smallest
-name; both copies mark the same one. A run of equal symbols is frozen under a name that
-doesn't depend on its length, and is always marked.
-
-Marked symbols that occur under more than one id reveal where repeats can be. Only windows that
-touch one are then named and grouped by Spark, which verifies repeats word for word (up to
-collisions of 64-bit names) and finds the smallest id that has each window.
+a smaller id. The search follows recompression: in each round, names are dealt to a left and a
+right side, and every left name followed by a right one becomes one symbol with a name of its own,
+so texts shrink into sequences of higher symbols. A name is a hash of what it stands for and its side
+follows from the name, so all tasks of a Spark job give equal passages the same interior
+symbols without sharing a dictionary. Equal neighbours never pair; a run of them is named once at the end.
+
+Why no repeat is missed: two copies of a window can differ in one symbol at each end per round.
+After `ROUNDS` rounds, `_common(window)` words of identical symbols are left. Each span
+of `_span(window)` words marks its smallest symbol and names it with the `CONTEXT` words that
+begin there. All of these lie in what is common, so both copies have a mark of the same name.
+
+Marks that occur under more than one id reveal where repeats can be. Only windows that touch one
+are then named and grouped by Spark, which verifies repeats word for word (up to collisions
+of 64-bit names) and finds the smallest id that has each window.
 """
 
 from __future__ import annotations
@@ -31,57 +30,64 @@ from pyspark.sql import functions as F
 from marketlake.llm.storage import join_checked, stage
 from marketlake.llm.words import mix, powers, slices, word_names
 
-ROUNDS = 2
+ROUNDS = 3
+#: Words that name a mark, at least as many as a symbol can have.
+CONTEXT = 10
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
-_RUN = np.uint64(0xA5A5A5A55A5A5A5B)
 _WORD = np.uint64(0x2545F4914F6CDD1D)
+_BACK = np.uint64(pow(int(_WORD), -1, 1 << 64))
 
 
 def _common(window: int) -> int:
     """Words of a window whose symbols are sure to agree between two copies after all rounds."""
-    return window - 4 * (2 ** ROUNDS - 1)
+    return window - 2 * (2 ** ROUNDS - 1)
+
+
+def _span(window: int) -> int:
+    return _common(window) - CONTEXT + 1
+
+
+def phrases(names: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Names of sequences of words, from their first word to the one before `stop`."""
+    # The sum of name * _WORD**place over the words, moved to the start of the first one.
+    total = np.append(np.uint64(0), np.cumsum(mix(names) * powers(len(names), _WORD), dtype=np.uint64))
+    return mix((total[stop] - total[first]) * powers(len(names), _BACK)[first])
 
 
 def recompress(names: np.ndarray, text: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, ...]:
-    """Rename runs and pairs for some rounds. `text` tells which text a word belongs to.
-    Returns (name, first word, word after the last, text, is a run) of the final symbols."""
+    """Name pairs for some rounds. `text` tells which text a word belongs to. Returns the name, first
+    word and text of each final symbol."""
     start = np.arange(len(names))
-    stop, frozen = start + 1, np.zeros(len(names), bool)
     for level in range(rounds):
-        if len(names) < 2:
-            break
-        near = (text[1:] == text[:-1]) & ~frozen[1:] & ~frozen[:-1]
-        same = near & (names[1:] == names[:-1])
-        in_run = np.zeros(len(names), bool)
-        in_run[1:] |= same
-        in_run[:-1] |= same
         left = (mix(names + np.uint64(level + 1)) & np.uint64(1)).astype(bool)
-        pair = near & ~in_run[1:] & ~in_run[:-1] & left[:-1] & ~left[1:]
-        joined = np.append(False, same | pair)  # with the symbol before it
+        joined = np.append(False, left[:-1] & ~left[1:] & (text[1:] == text[:-1]))  # with the symbol before it
         heads = np.flatnonzero(~joined)
-        tails = np.append(heads[1:], len(names)) - 1
-        new = names[heads]
-        run, two = in_run[heads], np.append(pair, False)[heads]
-        new[run] = mix(new[run] ^ _RUN)
-        new[two] = mix(new[two] * _PAIR + names[heads[two] + 1])
-        names, start, stop, text, frozen = new, start[heads], stop[tails], text[heads], frozen[heads] | run
-    return names, start, stop, text, frozen
+        pairs = np.flatnonzero(joined)
+        names = names.copy()
+        names[pairs - 1] = mix(names[pairs - 1] * _PAIR + names[pairs])
+        names, start, text = names[heads], start[heads], text[heads]
+    return names, start, text
 
 
 def marks(names: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The marked symbols of word sequences: (name, first word, word after the last, text)."""
-    name, start, stop, owner, run = recompress(names, text)
-    span = _common(window) - 2 ** ROUNDS + 1
+    """The marks of word sequences: (name, first word, word after the last, text)."""
+    if not len(names):
+        return names, *(np.zeros(0, np.int64),) * 3
+    name, start, owner = recompress(names, text)
     least, where = name.copy(), np.arange(len(name))
-    for k in range(1, min(span, len(name))):
-        reach = (start[k:] < start[:-k] + span) & (owner[k:] == owner[:-k])
+    for k in range(1, min(_span(window), len(name))):
+        reach = (start[k:] < start[:-k] + _span(window)) & (owner[k:] == owner[:-k])
         if not reach.any():
             break
         better = np.flatnonzero(reach & (name[k:] < least[:-k]))
         least[better], where[better] = name[better + k], better + k
-    chosen = run.copy()
-    chosen[where] = True
-    return name[chosen], start[chosen], stop[chosen], owner[chosen]
+    chosen = np.unique(where)
+    start, owner = start[chosen], owner[chosen]
+    stop = np.minimum(start + CONTEXT, np.searchsorted(text, owner, side="right"))
+    name = phrases(names, start, stop)
+    # A run of equal marks is one.
+    heads = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (owner[1:] != owner[:-1])))
+    return name[heads], start[heads], stop[np.append(heads[1:], len(name)) - 1], owner[heads]
 
 
 def _named(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -121,10 +127,7 @@ def _windows_of(docs: DataFrame, window: int) -> DataFrame:
                 wanted = np.flatnonzero((np.cumsum(edge)[:n] > 0) & (text[:n] == text[window - 1:]))
                 if not len(wanted):
                     continue
-                # The sum of name * _WORD**place over a window, moved to the window's start.
-                total = np.append(np.uint64(0), np.cumsum(mix(names) * powers(len(names), _WORD), dtype=np.uint64))
-                back = powers(len(names), np.uint64(pow(int(_WORD), -1, 1 << 64)))
-                name = mix((total[wanted + window] - total[wanted]) * back[wanted])
+                name = phrases(names, wanted, wanted + window)
                 start, owner = wanted - first[text[wanted]], a + text[wanted]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(name.view(np.int64)), pa.array(rows[owner]), pa.array(ids[owner]),
@@ -200,7 +203,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one space. Rows that share an id count as one document and don't remove each other's
     words; rows without an id neither lose words nor cause removals; null texts stay null. An
     empty table gives an empty one."""
-    if _common(window) < 2 ** ROUNDS:
+    if _span(window) < 1:
         raise ValueError("window is too short for the number of rounds")
     # The caller's columns travel in one struct, so none clashes with those of this module.
     rows = docs.select(F.struct("*").alias("doc")).select(
