@@ -155,7 +155,8 @@ def _union(places: np.ndarray) -> np.ndarray:
 def _shared(found: DataFrame) -> DataFrame:
     """Rows whose name occurs under several ids, with the smallest of these as `least`."""
     names = found.groupBy("name").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    return found.join(names.where("least < most").select("name", "least"), "name")
+    # Staged, so that the join can split the rows of a very frequent name over tasks.
+    return found.join(stage(names.where("least < most").select("name", "least"), "repeats"), "name")
 
 
 def _ranges(found: DataFrame) -> DataFrame:
