@@ -1,8 +1,9 @@
 """Token ids of whole texts, encoding every distinct piece of text only once.
 
-A piece is a run of white space with the word after it. Byte-pair tokenizers split texts at
-least there, so a text's ids are those of its pieces in order. Words repeat so often that
-looking pieces up is several times faster than encoding whole texts.
+A piece is a run of white space with the letters and digits after it, or what else follows up to
+the next white space. Byte-pair tokenizers split texts at least there, so a text's ids are those
+of its pieces in order. Words repeat so often that looking pieces up is faster than
+encoding whole texts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 # \x1c to \x1f count as white space in Python but not in tokenizers, so no piece ends at one.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+PIECE = re.compile(
+    r"[^\S\x1c-\x1f]*(?:[^\W_]++(?=[\s!-/:-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+)"
+    r"|[^\S\x1c-\x1f]+")
 #: Most characters of the pieces remembered at a time.
 ROOM = 1 << 23
 
