@@ -1,8 +1,9 @@
-"""Connected components of a link table, by alternating star contraction.
+"""Connected components of a link table.
 
-Every round links each node's neighbours to the smallest of them, which is a partial
-aggregate and a join on the node; adaptive execution splits a hub's rows. Before each
-round, tasks replace the links they hold by a spanning forest, so few rounds remain.
+Tasks replace the links they hold, at most `AT_ONCE` each, by a spanning forest. Once one task can
+hold all links that are left, its forest is the result. Until then, alternating stars link each
+node's neighbours to the smallest of them, which is a partial aggregate and a join on the node;
+adaptive execution splits a hub's rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.storage import stage
 
 MAX_ROUNDS = 60
+AT_ONCE = 1 << 20
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,9 +39,10 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    high = low = np.zeros(0, np.int64)
     for batch in batches:
-        high, low = forest(batch.column(0).to_numpy(), batch.column(1).to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], names=["high", "low"])
+        high, low = forest(np.append(high, batch.column(0).to_numpy()), np.append(low, batch.column(1).to_numpy()))
+    yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], names=["high", "low"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -62,13 +65,17 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     smallest of its component; `component` is that smallest node. Both are longs. Nodes that
     are absent are their own component; an empty link table gives no rows."""
     links = links.select(F.greatest(a, b).cast("long").alias("high"), F.least(a, b).cast("long").alias("low"))
-    links = links.where("high > low")
+    links = stage(links.where("high > low"), "components")
     seen = None
     for _ in range(MAX_ROUNDS):
-        contracted = links.hint("rebalance").mapInArrow(_forests, "high long, low long")
-        links = stage(_small_star(_large_star(contracted).distinct()).distinct(), "components")
         now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first()
-        if now == seen:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        seen = now
+        tasks = -(-now[0] // AT_ONCE)
+        if tasks > 1 and now != seen:
+            contracted = links.repartition(tasks).mapInArrow(_forests, "high long, low long")
+            links = stage(_small_star(_large_star(contracted).distinct()).distinct(), "components")
+            seen = now
+            continue
+        if tasks == 1:
+            links = stage(links.coalesce(1).mapInArrow(_forests, "high long, low long"), "components")
+        return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")

@@ -38,7 +38,9 @@ def test_close_pairs_are_all_pairs_within_the_distance(spark, distance):
     assert len(found) == len(close) and {tuple(r) for r in found} == close
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("at_once", [100, 1 << 20])
+def test_components_of_chains_and_stars(spark, monkeypatch, at_once):
+    monkeypatch.setattr(links, "AT_ONCE", at_once)
     chain = [(k, k + 1) for k in range(100, 400)]
     random.Random(1).shuffle(chain)
     pairs = [*chain, *((-5, k) for k in range(1000, 1200)), (7, 7), (2000, 2001), (2001, 2000)]
