@@ -100,17 +100,23 @@ def _links(classes: DataFrame, dim: int, least: float) -> DataFrame:
             p, q = turned[np.ix_(x, blocks[block])], turned[np.ix_(y, blocks[block])]
             return (p * p).sum(1)[:, None] + (q * q).sum(1) - 2 * (p @ q.T) <= budget[block]
 
+        # One product gives all squared distances; single precision only preselects, with a margin.
+        p = turned[:, blocks[k]]
+        size, one = (p * p).sum(1)[:, None], np.ones((len(p), 1))
+        left, right = np.hstack([-2 * p, size, one]).astype(np.float32), np.hstack([p, one, size]).astype(np.float32)[b].T
         n, ends = np.zeros(len(node), np.int64), [(np.zeros(0, np.int64),) * 2]
         step = max(1, AT_ONCE // max(len(b), 1))
         for at in range(0, len(a), step):
             x, y = a[at:at + step], b
-            near = within(k, x, y)
+            near = left[x] @ right <= np.float32(budget[k] + 1e-5)
             if same:
-                near &= node[x][:, None] != node[y]
-            x, y, near = x[near.any(1)], y[near.any(0)], near[np.ix_(near.any(1), near.any(0))]
+                near[np.arange(len(x)), np.arange(at, at + len(x))] = False
+            x, y = x[near.any(1)], y[near.any(0)]
             if not len(x):
                 continue
-            near &= unit[x] @ unit[y].T >= least
+            near = within(k, x, y) & (unit[x] @ unit[y].T >= least)
+            if same:
+                near &= node[x][:, None] != node[y]
             for earlier in range(k):
                 near &= ~within(earlier, x, y)
             n[x] += near @ copies[y]
