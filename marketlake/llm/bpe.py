@@ -152,7 +152,7 @@ def encode_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, cache = _encoder(tokenizer)
         for batch in batches:
-            for a, b in slices(batch.column(1), 1 << 22):
+            for a, b in slices(batch.column(1), 1 << 21):
                 ids = cache.ids(batch.column(1).slice(a, b - a).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(ids, pa.binary()),
                                                   pa.array(map(words.decode, ids), pa.string())], names=["id", "ids", "decoded"])

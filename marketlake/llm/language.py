@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -98,7 +97,6 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", samp
                          counted["cell"].to_numpy(np.int64).tobytes(), counted["n"].to_numpy(np.int64).tobytes())
 
 
-@lru_cache(maxsize=1)
 def code_lengths(model: LanguageModel) -> np.ndarray:
     """Bits that each language spends on each byte after each context."""
     owner, cells, n = (np.frombuffer(x, t) for x, t in ((model.owner, np.int32), (model.cells, np.int64), (model.n, np.int64)))

@@ -139,7 +139,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
         cache, end = library_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         seen, block = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for a, b in slices(batch.column(1), 1 << 22):
+            for a, b in slices(batch.column(1), 1 << 21):
                 rows = []
                 for doc, ids in zip(batch.column(0).slice(a, b - a).to_pylist(),
                                     cache.ids(batch.column(1).slice(a, b - a).to_pylist())):

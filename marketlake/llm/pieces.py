@@ -19,7 +19,7 @@ PIECE = re.compile(
     r"[^\S\x1c-\x1f]*(?:[^\W_]++(?=[\s!-/:-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+)"
     r"|[^\S\x1c-\x1f]+")
 #: Most characters of the pieces remembered at a time.
-ROOM = 1 << 23
+ROOM = 1 << 22
 
 
 class PieceCache:

@@ -46,7 +46,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
         cache, end = library_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         number, size, ids, owners = 0, 0, [], []
         for batch in batches:
-            for a, b in slices(batch.column(1), 1 << 22):
+            for a, b in slices(batch.column(1), 1 << 21):
                 for doc, tokens in zip(batch.column(0).slice(a, b - a).to_pylist(),
                                        cache.ids(batch.column(1).slice(a, b - a).to_pylist())):
                     ids.append(tokens + end)
