@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.pieces import PieceCache
 from marketlake.llm.words import slices
+from marketlake.llm.workers import keep
 
 
 class WordEncoder:
@@ -136,9 +136,7 @@ class WordEncoder:
         return " ".join([self.strings[t] for t in np.frombuffer(ids, "<u4").tolist()])
 
 
-@lru_cache(maxsize=1)
 def _encoder(path: str) -> tuple[WordEncoder, PieceCache]:
-    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
     words = WordEncoder(path)
     return words, PieceCache(words.encode)
 
@@ -150,7 +148,7 @@ def encode_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
     and which has no decoder, so decoded tokens keep their word ends. Null and empty texts
     have no ids and decode to an empty text. Other columns are ignored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, cache = _encoder(tokenizer)
+        words, cache = keep(("own", tokenizer), lambda: _encoder(tokenizer))
         for batch in batches:
             for a, b in slices(batch.column(1), 1 << 21):
                 ids = cache.ids(batch.column(1).slice(a, b - a).to_pylist())

@@ -15,12 +15,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.words import slices
+from marketlake.llm.workers import keep
 
 ORDER = 3
 #: Distinct bytes that the trees tell apart; the rarest share one symbol.
@@ -108,7 +108,7 @@ def code_lengths(model: LanguageModel) -> np.ndarray:
         for order in range(ORDER + 1):
             counts = full.reshape(-1, SYMBOLS ** order, SYMBOLS).sum(0)
             total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-            seen = np.maximum(total + kinds, 1)
+            seen = np.maximum(total + kinds, 1).astype(np.float32)
             escape = np.where(total > 0, kinds / seen, 1).astype(np.float32)
             below = np.tile(shorter, (len(counts) // len(shorter), 1))
             shorter = np.where(counts > 0, counts / seen, escape * below).astype(np.float32)
@@ -121,17 +121,18 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     `score` is the probability of the language given the text if all languages are equally
     likely. Null texts, texts without a letter and all texts of a model without languages are `und` with score 0."""
-    @F.pandas_udf("best int, score double")
-    def found(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bits, symbol_of = code_lengths(model), np.frombuffer(model.symbol_of, np.uint8)
-        for texts in series:
-            array, best, score = pa.array(texts, pa.large_string()), [], []
-            for a, b in slices(array, 1 << 20):
-                cells, text = _cells(*_symbols(array.slice(a, b - a), symbol_of))
+    @F.arrow_udf("struct<best: int, score: double>")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bits, symbol_of = keep(model, lambda: code_lengths(model)), np.frombuffer(model.symbol_of, np.uint8)
+        for texts in batches:
+            best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
+            for a, b in slices(texts, 1 << 20):
+                cells, text = _cells(*_symbols(texts.slice(a, b - a), symbol_of))
                 spent = np.stack([np.bincount(text, row[cells], b - a) for row in bits], 1)
                 best.append(spent.argmin(1))
-                score.append(1 / np.exp2(np.minimum(spent.min(1, keepdims=True) - spent, 0)).sum(1))
-            yield pd.DataFrame({"best": np.concatenate(best), "score": np.concatenate(score)})
+                score.append(1 / np.exp2(np.maximum(spent.min(1, keepdims=True) - spent, -1000)).sum(1))
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(best).astype(np.int32)), pa.array(np.concatenate(score))],
+                                             names=["best", "score"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     if not model.languages:

@@ -12,7 +12,8 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+
+from marketlake.llm.workers import keep
 
 # \x1c to \x1f count as white space in Python but not in tokenizers, so no piece ends at one.
 PIECE = re.compile(
@@ -41,11 +42,14 @@ class PieceCache:
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
-@lru_cache(maxsize=1)
 def library_encoder(path: str) -> PieceCache:
     """A cache over the tokenizer file at `path`, without special tokens, truncation and padding.
 
-    There is one per Python worker, so that later tasks know the pieces of earlier ones."""
+    The Python worker keeps it, so that later tasks know the pieces of earlier ones."""
+    return keep(("library", path), lambda: _library_encoder(path))
+
+
+def _library_encoder(path: str) -> PieceCache:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
