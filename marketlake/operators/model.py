@@ -50,7 +50,8 @@ def walk_forward_splits(features: DataFrame, train_days: int = WALK_FORWARD_DAYS
     k_lo = F.floor((F.col("_t") - train_s) / step_s).cast("long") + 1
     k_hi = F.floor(F.col("_t") / step_s).cast("long")
     known = F.unix_seconds("available_at") + 3600 - F.col("t0")
-    trains = (df.where(F.col("label").isNotNull())
+    # A training window shorter than the step leaves rows that no fold trains on.
+    trains = (df.where(F.col("label").isNotNull() & (F.greatest(k_lo, F.lit(0)) <= k_hi))
               .withColumn("fold", F.explode(F.sequence(F.greatest(k_lo, F.lit(0)), k_hi)))
               .where(known <= F.lit(train_s) + F.col("fold") * step_s)
               .select(F.col("fold").cast("int"), F.lit("train").alias("role"), "pair", "open_time", "label"))
@@ -99,13 +100,15 @@ def walk_forward_scores(splits: DataFrame, features_df: DataFrame, features: Seq
 
 
 def spearman(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
-    """Spearman rank correlation of x and y per key, with average ranks for ties."""
+    """Spearman rank correlation of x and y per key, with average ranks for ties; null
+    if either is constant."""
     def avg_rank(c: str):
         w = Window.partitionBy(key).orderBy(c)
         ties = Window.partitionBy(key, c)
         return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
     ranked = df.withColumn("_rx", avg_rank(x)).withColumn("_ry", avg_rank(y))
-    return ranked.groupBy(key).agg(F.corr("_rx", "_ry").alias("rank_corr"), F.count(F.lit(1)).alias("_n"))
+    return ranked.groupBy(key).agg(
+        F.try_divide(F.covar_pop("_rx", "_ry"), F.stddev_pop("_rx") * F.stddev_pop("_ry")).alias("rank_corr"), F.count(F.lit(1)).alias("_n"))
 
 
 def walk_forward_metrics(splits: DataFrame, scores: DataFrame, features_df: DataFrame,

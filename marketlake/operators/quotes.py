@@ -21,7 +21,7 @@ ACCURACY = 10_000
 
 def spread_bps(bid: str = "bid", ask: str = "ask") -> Column:
     b, a = F.col(bid), F.col(ask)
-    return (a - b) / ((a + b) / 2) * 10_000
+    return F.try_divide(a - b, (a + b) / 2) * 10_000
 
 
 def quantile_columns(value: str | Column, qs: Sequence[float], names: Sequence[str]) -> list[Column]:

@@ -161,7 +161,7 @@ def author_reach(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct authors and exact posts per pair and UTC day."""
     m = read_table(spark, root, "messages").where(F.col("pair").isNotNull())
     return (m.groupBy("pair", utc_day("ts").alias("day"))
-            .agg(F.count(F.lit(1)).alias("posts"), F.approx_count_distinct("author_id", 0.01).alias("authors")))
+            .agg(F.count(F.lit(1)).alias("posts"), F.hll_sketch_estimate(F.hll_sketch_agg("author_id", 14)).alias("authors")))
 
 
 def funding_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ cluster's shared folder (`spark.checkpoint.dir`) and return what they read back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,6 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("timestamp", T.LongType()), T.StructField("source", T.StringType()),
     T.StructField("day", T.DateType()),
 ])
-SNAPSHOT_SCHEMA_V2 = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("poll_lag_ms", T.LongType())])
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()), T.StructField("chain", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()),
@@ -41,24 +41,33 @@ def write_snapshots(df: DataFrame, path: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, path: str, source: str | None = None,
-                   days: tuple | None = None, schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
-    """Read snapshots back, pruned to one source and an inclusive day range, ordered by timestamp."""
+                   days: tuple | None = None, schema: T.StructType | None = SNAPSHOT_SCHEMA) -> DataFrame:
+    """Read snapshots back, pruned to one source and an inclusive day range, ordered by timestamp.
+    Without a schema, the columns of all files are merged; added ones come last."""
     df = store.read_table(spark, path, schema=schema, merge_schema=True,
                           where={"source": source, "day": days})
-    return df.select(*[f.name for f in schema.fields]).orderBy("timestamp")
+    names = [f.name for f in (schema or SNAPSHOT_SCHEMA).fields]
+    added = [] if schema else [c for c in df.columns if c not in names]
+    return df.select(*names, *added).orderBy("timestamp")
 
 
 def ingest_payloads(spark: SparkSession, payloads: DataFrame, out: str,
                     chains: Sequence[str] = DEFAULT_CHAINS, source: str = "chainstats",
                     shape: str | None = None) -> DataFrame:
-    """One ingestion run over the payloads of `source`: record every poll's outcome,
-    append the `ok` ones as snapshots, and return the snapshot table. The outcome log is
-    written once and both tables are read from it, so they agree row for row. `shape`
-    names the body layout when the source has no registered one."""
+    """One ingestion run over the payloads of `source`: append this run's `ok` polls as
+    snapshots, add its new outcomes to the log, and return the snapshot table. The run's
+    outcomes are written once and both tables are made from them. A payload landed twice
+    gives two snapshots, but one outcome for each chain. `shape` names the body layout when the
+    source has no registered one."""
     outcomes = ing.poll_outcomes(payloads.where(F.col("source") == source), chains, shape=shape)
-    outcomes.write.mode("append").parquet(f"{out}/outcomes")
-    logged = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{out}/outcomes")
-    write_snapshots(ing.to_snapshots(logged), f"{out}/snapshots")
+    run, log = f"{out}/runs/{uuid.uuid4().hex}", f"{out}/outcomes"
+    outcomes.write.parquet(run)
+    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(run)
+    write_snapshots(ing.to_snapshots(outcomes), f"{out}/snapshots")
+    new = outcomes.dropDuplicates(["payload_id", "chain"])
+    if store.exists(spark, log):
+        new = new.join(spark.read.schema(OUTCOME_SCHEMA).parquet(log).select("payload_id", "chain"), ["payload_id", "chain"], "left_anti")
+    new.select(*OUTCOME_SCHEMA.names).write.mode("append").parquet(log)
     return store.read_table(spark, f"{out}/snapshots", schema=SNAPSHOT_SCHEMA).select(*ing.SNAPSHOT_COLUMNS)
 
 
@@ -94,7 +103,7 @@ def snapshot_reload(spark: SparkSession, root: str, source: str = "chainstats",
     write_snapshots(ing.ingest(first), f"{out}/snapshots")
     lag = F.col("timestamp") - epoch_ms(hour_start(F.timestamp_millis(F.col("timestamp"))))
     write_snapshots(ing.ingest(second).withColumn("poll_lag_ms", lag), f"{out}/snapshots")
-    return read_snapshots(spark, f"{out}/snapshots", source=source, days=days, schema=SNAPSHOT_SCHEMA_V2)
+    return read_snapshots(spark, f"{out}/snapshots", source=source, days=days, schema=None)
 
 
 def chain_tvl_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -97,7 +97,7 @@ def late_ticks(spark: SparkSession, root: str, delay_minutes: int = 10) -> DataF
 
 def tick_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Quantiles of the trade feed's delivery delay per pair, in milliseconds."""
-    ticks = read_table(spark, root, "ticks").withColumn("delay_ms", seconds_between("recv_at", "ts") * 1000.0)
+    ticks = read_table(spark, root, "ticks").withColumn("delay_ms", (F.unix_micros("recv_at") - F.unix_micros("ts")) / 1000.0)
     return qt.quantiles_by(ticks, "pair", "delay_ms", [0.5, 0.9, 0.99], ["p50", "p90", "p99"],
                            [F.count(F.lit(1)).alias("rows"), F.max("delay_ms").alias("max_delay_ms")]) \
         .select("pair", "rows", "p50", "p90", "p99", "max_delay_ms")

@@ -43,21 +43,23 @@ def walk_forward_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_scores(spark: SparkSession, root: str, train_days: int = md.WALK_FORWARD_DAYS) -> DataFrame:
-    """Score the newest feature rows with the most recently retrained model: the model
-    is fitted on the last `train_days` of rows whose label is known, and scores every
-    complete feature row after that window."""
+    """Score new feature rows with the most recently retrained model, that of the latest
+    walk-forward fold. New rows are those from the start of its test window on; the model
+    knows only the `train_days` before it."""
     out = run_dir(spark, "live_scores")
     features = _features(spark, root, out)
-    labelled = md.with_label(features).where(F.col("label").isNotNull())
-    latest_known = labelled.agg(F.max(F.col("available_at") + F.expr("INTERVAL 1 HOUR"))).first()[0]
-    if latest_known is None:
+    span = features.agg(F.max(F.unix_seconds("open_time"))).first()[0]
+    if span is None:
         return spark.createDataFrame([], "pair string, date timestamp, trained_until timestamp, score double")
-    start = F.lit(latest_known) - F.expr(f"INTERVAL {int(train_days)} DAYS")
-    train = labelled.where((F.col("open_time") >= start)
-                           & (F.col("available_at") + F.expr("INTERVAL 1 HOUR") <= F.lit(latest_known)))
+    window = train_days * md.DAY_S
+    first = md.first_midnight(features)
+    start = first + max(1, (span - first) // window) * window
+    until = F.timestamp_seconds(F.lit(start))
+    known = F.unix_seconds("available_at") + 3600 <= start
+    train = md.with_label(features).where(F.col("label").isNotNull() & (F.unix_seconds("open_time") >= start - window) & known)
     model = md.fit_fold(train)
-    fresh = features.where(F.col("open_time") >= start)
+    fresh = features.where(F.col("open_time") >= until)
     for f in FEATURES:
         fresh = fresh.where(F.col(f).isNotNull())
     return model.transform(fresh).select("pair", F.col("open_time").alias("date"),
-                                         F.lit(latest_known).alias("trained_until"), F.col("score").cast("double"))
+                                         until.alias("trained_until"), F.col("score").cast("double"))

@@ -33,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "marketlake", conf:
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that can change on a running session."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_CONF["spark.sql.session.timeZone"])
+    # A repeated key in one entry of a poll's body doesn't make the body malformed.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table's folder exists. A storage fault raises instead of looking like a missing table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append") -> None:
     """Write `df` as Parquet partitioned by `partition_by`; `overwrite` replaces the table.
 

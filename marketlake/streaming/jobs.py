@@ -67,11 +67,15 @@ def tvl_ingest_stream(spark: SparkSession, root: str, chains: Sequence[str] = DE
 # ---------------------------------------------------------------- closed candles
 
 def closed_candles(ticks: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Hourly candles of a trade stream, each emitted once when the watermark passes its
-    end; repeated deliveries are dropped within the watermark."""
-    dedup = ticks.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["pair", "trade_id"])
+    """Hourly candles of a trade stream, each emitted once when the watermark passes its end.
+
+    Deliveries of a trade are first settled within its hour, the one received first counting.
+    Both steps close with the hour, so a trade counts for as long as its bar is open."""
+    delivery = F.min_by(F.struct("ts", "price", "qty"), "recv_at").alias("t")
+    trades = (ticks.withWatermark("ts", watermark).groupBy("pair", "trade_id", F.window("ts", HOURLY).alias("hour")).agg(delivery)
+              .select("pair", "trade_id", "t.*", F.window_time("hour").alias("hour_time")))
     order = F.struct("ts", "trade_id")
-    return (dedup.groupBy("pair", F.window("ts", HOURLY).alias("w"))
+    return (trades.groupBy("pair", F.window("hour_time", HOURLY).alias("w"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", order).alias("close"),
                  F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("trades"))
@@ -184,9 +188,12 @@ def stream_signals(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sentiment windows
 
 def closed_sentiment(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Hourly weighted sentiment, each window emitted once when it closes. Copies of a post are
+    settled within its hour first, so a late post counts for as long as its window is open."""
     m = (messages.where(F.col("pair").isNotNull() & F.col("score").isNotNull())
-         .withWatermark("ts", delay).dropDuplicates(["msg_id", "ts"]))
-    return (m.groupBy("pair", F.window("ts", HOURLY).alias("w"))
+         .withWatermark("ts", delay).groupBy("pair", "msg_id", F.window("ts", HOURLY).alias("hour"))
+         .agg(F.min(F.struct("score", "weight")).alias("m")).select("pair", "m.*", F.window_time("hour").alias("hour_time")))
+    return (m.groupBy("pair", F.window("hour_time", HOURLY).alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("weight").alias("weight_sum"),
                  F.sum(F.col("score") * F.col("weight")).alias("_sw"))
             .select("pair", F.col("w.start").alias("date"), F.col("w.end").alias("available_at"), "messages",
@@ -207,8 +214,9 @@ def stream_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def start_tvl_latest(payloads: DataFrame, out: str, checkpoint: str, trigger: str | None = HOURLY) -> StreamingQuery:
     """Keep (source, chain) -> latest valid TVL and poll count in state, and rewrite the
-    current table after every batch. Copies of a payload are dropped within a day."""
-    unique = payloads.withWatermark("fetched_at", "1 day").dropDuplicates(["payload_id", "fetched_at"])
+    current table after every batch. Copies of a payload are dropped however late they come:
+    the ids kept for that are one per poll."""
+    unique = payloads.dropDuplicates(["payload_id"])
     panel = ing.chain_panel_rows(unique)
     latest = (panel.groupBy("source", "chain")
               .agg(F.max_by(F.struct("fetched_at", "tvl_usd"), F.struct("fetched_at", "payload_id")).alias("r"),
@@ -241,21 +249,12 @@ def start_kline_merge(spark: SparkSession, klines: DataFrame, out: str, checkpoi
     commits = f"{out}/_commits"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = spark.read.parquet(commits).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-        except Exception:
-            done = False
-        if done:
+        if store.exists(spark, commits) and spark.read.parquet(commits).where(F.col("batch_id") == batch_id).count():
             return
         store.write_table(kl.quarantine(batch).withColumn("day", F.to_date("fetched_at")), f"{out}/quarantine",
                           ["day"])
         incoming = kl.merge_klines(batch)
-        try:
-            spark.read.schema(BAR_SCHEMA).parquet(f"{out}/bars").limit(1).count()
-            have_table = True
-        except Exception:
-            have_table = False
-        if have_table:
+        if store.exists(spark, f"{out}/bars"):
             store.upsert(spark, f"{out}/bars", incoming, ["pair", "open_time"], "pair",
                          f"{out}/_staging/{batch_id}", BAR_SCHEMA, merge=kl.merge_into)
         else:
