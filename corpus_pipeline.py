@@ -15,6 +15,12 @@ from marketlake.llm.queries import END_OF_PACKED_DOCUMENT, read, tokenizer_file
 from marketlake.llm.storage import stage
 
 CAPACITY = 4096
+#: Documents that Spark hands to a Python worker at a time; long texts would make Spark's usual number heavy.
+ROWS_AT_ONCE = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -25,17 +31,20 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language (without a text or a letter) and label those without a label."""
+    _small_batches(spark)
     found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _small_batches(spark)
     return simhash.keep_one(docs, shingle=3, distance=3)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document has."""
+    _small_batches(spark)
     return _with_text(docs, repeats.remove_repeats(docs, window=50))
 
 
@@ -47,6 +56,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences."""
+    _small_batches(spark)
     packed = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_OF_PACKED_DOCUMENT, CAPACITY)
     return packed.withColumnRenamed("id", "doc_id")
 

@@ -133,6 +133,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 score.append(1 / np.exp2(np.maximum(spent.min(1, keepdims=True) - spent, -1000)).sum(1))
             yield pa.StructArray.from_arrays([pa.array(np.concatenate(best).astype(np.int32)), pa.array(np.concatenate(score))],
                                              names=["best", "score"])
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     if not model.languages:

@@ -151,6 +151,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                                  names=["id", "piece", "start", "length", "ids", "block", "nth"])
+        pa.default_memory_pool().release_unused()  # the worker lives on
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         run, "id long, piece int, start long, length long, ids binary, block int, nth long")
 
