@@ -126,7 +126,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         bits, symbol_of = keep(model, lambda: code_lengths(model)), np.frombuffer(model.symbol_of, np.uint8)
         for texts in batches:
             best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for a, b in slices(texts, 1 << 20):
+            for a, b in slices(texts, 1 << 18):
                 cells, text = _cells(*_symbols(texts.slice(a, b - a), symbol_of))
                 spent = np.stack([np.bincount(text, row[cells], b - a) for row in bits], 1)
                 best.append(spent.argmin(1))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.storage import join_checked, stage
 from marketlake.llm.words import mix, powers, slices, word_names
+from marketlake.llm.workers import free
 
 ROUNDS = 3
 #: Words that name a mark, at least as many as a symbol can have.
@@ -92,7 +93,7 @@ def marks(names: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray,
 
 def _named(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of the texts: first text, word names, text of each word, first word of each text."""
-    for a, b in slices(texts):
+    for a, b in slices(texts, 1 << 18):
         names, counts = word_names(texts.slice(a, b - a))
         yield a, names, np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
 
@@ -100,6 +101,7 @@ def _named(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
 def _marks_of(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            free()
             rows, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for a, names, text, first in _named(batch.column(2)):
                 name, start, stop, owner = marks(names, text, window)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.links import connected_components
 from marketlake.llm.storage import join_checked, stage
+from marketlake.llm.workers import free
 
 BITS = 64
 SEED = 42
@@ -55,6 +56,7 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
     """The fingerprint of each text; its 64 bits are held in a signed long."""
     @F.arrow_udf("long")
     def run(texts: pa.Array) -> pa.Array:
+        free()
         return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
     return run(text)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
+
 Kept = TypeVar("Kept")
 _kept: dict[Hashable, object] = {}
 
@@ -16,3 +18,9 @@ def keep(key: Hashable, build: Callable[[], Kept]) -> Kept:
         _kept.clear()
         _kept[key] = build()
     return _kept[key]
+
+
+def free() -> None:
+    """Let go of what the worker keeps; operators that keep nothing begin with this."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
