@@ -57,7 +57,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences."""
     _small_batches(spark)
-    packed = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_OF_PACKED_DOCUMENT, CAPACITY)
+    packed = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_OF_PACKED_DOCUMENT, CAPACITY, room=1 << 22)
     return packed.withColumnRenamed("id", "doc_id")
 
 

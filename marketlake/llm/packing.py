@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.pieces import library_encoder
+from marketlake.llm.pieces import ROOM, library_encoder
 from marketlake.llm.storage import stage
 from marketlake.llm.words import slices
 
@@ -132,14 +132,14 @@ def _slots(plan: Plan) -> dict[str, np.ndarray]:
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", room: int = ROOM) -> DataFrame:
     """Pieces of at most `capacity` tokens: `id`, `piece`, `start` (the document's tokens before it),
     `length` and `ids`. `block` and `nth` number the pieces of each length within a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, end = library_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        cache, end = library_encoder(tokenizer, room), np.array([end_id], "<u4").tobytes()
         seen, block = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for a, b in slices(batch.column(1), 1 << 21):
+            for a, b in slices(batch.column(1), room // 2):
                 rows = []
                 for doc, ids in zip(batch.column(0).slice(a, b - a).to_pylist(),
                                     cache.ids(batch.column(1).slice(a, b - a).to_pylist())):
@@ -157,14 +157,15 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, id_col: str = "doc_id",
-         text_col: str = "text") -> DataFrame:
+         text_col: str = "text", room: int = ROOM) -> DataFrame:
     """One row per piece: `id`, `piece`, `start`, `length`, `ids` (little-endian unsigned 32-bit
     integers), `sequence_id`, and `offset`, its place in the sequence.
 
     A document is its ids by the tokenizer file `tokenizer` and then `end_id`; only longer ones
     than `capacity` are cut. Null and empty texts are the end id alone. Repeated rows are
-    packed as often as they occur. An empty table gives an empty one. Other columns are ignored."""
-    pieces = stage(tokenize_pieces(docs, tokenizer, end_id, capacity, id_col, text_col), "packing")
+    packed as often as they occur. An empty table gives an empty one. Other columns are ignored.
+    `room` bounds the characters of text that a Python worker remembers."""
+    pieces = stage(tokenize_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, room), "packing")
     counts = stage(pieces.groupBy("block", "length").agg(F.count("*").alias("n")), "packing")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = _slots(plan_sequences(histogram, capacity))

@@ -19,22 +19,22 @@ from marketlake.llm.workers import keep
 PIECE = re.compile(
     r"[^\S\x1c-\x1f]*(?:[^\W_]++(?=[\s!-/:-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+)"
     r"|[^\S\x1c-\x1f]+")
-#: Most characters of the pieces remembered at a time.
-ROOM = 1 << 22
+#: Most characters of the pieces remembered at a time. Less room takes less memory and more time.
+ROOM = 1 << 23
 
 
 class PieceCache:
     """Ids of texts as little-endian unsigned 32-bit integers; `encode` maps new pieces to theirs."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode, self.known, self.size = encode, {}, 0
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], room: int = ROOM):
+        self.encode, self.room, self.known, self.size = encode, room, {}, 0
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null and empty texts."""
         parts = [PIECE.findall(text or "") for text in texts]
         new = [piece for piece in set().union(*parts) if piece not in self.known]
         added = sum(map(len, new))
-        if self.size and self.size + added > ROOM:
+        if self.size and self.size + added > self.room:
             self.known, self.size, new = {}, 0, list(set().union(*parts))
             added = sum(map(len, new))
         self.known.update(zip(new, self.encode(new)))
@@ -42,14 +42,14 @@ class PieceCache:
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
-def library_encoder(path: str) -> PieceCache:
+def library_encoder(path: str, room: int = ROOM) -> PieceCache:
     """A cache over the tokenizer file at `path`, without special tokens, truncation and padding.
 
     The Python worker keeps it, so that later tasks know the pieces of earlier ones."""
-    return keep(("library", path), lambda: _library_encoder(path))
+    return keep(("library", path, room), lambda: _library_encoder(path, room))
 
 
-def _library_encoder(path: str) -> PieceCache:
+def _library_encoder(path: str, room: int) -> PieceCache:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
@@ -61,4 +61,4 @@ def _library_encoder(path: str) -> PieceCache:
         for k in range(0, len(pieces), 10_000):
             for encoded in tokenizer.encode_batch_fast(pieces[k:k + 10_000], add_special_tokens=False):
                 yield array("I", encoded.ids).tobytes()
-    return PieceCache(encode)
+    return PieceCache(encode, room)
