@@ -32,6 +32,11 @@ def utc_day(c: str | Column) -> Column:
     return F.to_date(col(c))
 
 
+def utc_month(c: str | Column) -> Column:
+    """First day of the timestamp's UTC calendar month."""
+    return F.trunc(F.to_date(col(c)), "month")
+
+
 def plus_hours(c: str | Column, hours: int | float) -> Column:
     return col(c) + F.expr(f"INTERVAL {int(hours * 3600 * 1_000_000)} MICROSECONDS")
 

@@ -3,11 +3,13 @@ its coverage and its incremental refresh, plus related daily reports."""
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.columns import utc_day
+from marketlake.functions.columns import utc_day, utc_month
 from marketlake.operators import features as ft
 from marketlake.operators import ingest as ing
 from marketlake.operators import klines as kl
@@ -21,7 +23,11 @@ FEATURE_COLUMNS = ("pair", "open_time", "available_at", "open", "high", "low", "
 FEATURE_SCHEMA = T.StructType(
     [T.StructField("open_time", T.TimestampType()), T.StructField("available_at", T.TimestampType())]
     + [T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume", *FEATURES)]
-    + [T.StructField("pair", T.StringType())])
+    + [T.StructField("pair", T.StringType()), T.StructField("month", T.DateType())])
+#: Feature values closer than this are the same; sums in another order differ in the last digits.
+SAME_WITHIN = 1e-6
+#: How far back a bar's features reach: the longest window, the staleness limit and the bars at both ends.
+LOOKBACK_HOURS = 168 + 24 + 2
 REFRESH_CUTOFF = "2025-04-15 00:00:00"
 
 
@@ -44,6 +50,27 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def reached_since(self, cutoff: str) -> Inputs:
+        """The inputs of only those bars that input known after `cutoff` can change.
+
+        A bar's features use nothing known after its close, so these are the bars with a
+        download fetched after the cutoff: new bars, and old ones downloaded again."""
+        klines = self["klines"]
+        late = klines.where(F.col("fetched_at") > F.lit(cutoff).cast("timestamp"))
+        first = late.agg(F.unix_micros(F.min("open_time"))).first()[0]
+        if first is None:
+            first = 0
+        reach = F.timestamp_micros(F.lit(first - LOOKBACK_HOURS * 3_600_000_000))
+        found = copy(self)
+        found.tables = {
+            "klines": klines.where(F.col("open_time") >= F.timestamp_micros(F.lit(first)))
+            .join(late.select("pair", "open_time").distinct(), ["pair", "open_time"], "left_semi"),
+            "payloads": self["payloads"].where(F.col("fetched_at") >= reach),
+            "pair_chain": self["pair_chain"],
+            **{n: self[n].where(F.col("ts") >= reach) for n in ("funding", "open_interest", "messages")},
+        }
+        return found
+
 
 def build_feature_matrix(inputs: Inputs, stage: str | None = None) -> DataFrame:
     """The feature matrix of `inputs`. With `stage`, the final bars and the four feature
@@ -95,8 +122,9 @@ def asof_funding(spark: SparkSession, root: str, tolerance_hours: float = 24) ->
 
 
 def write_features(df: DataFrame, path: str) -> None:
-    """Replace the feature table, partitioned by pair."""
-    store.write_table(df.select(*FEATURE_COLUMNS), path, ["pair"], mode="overwrite")
+    """Replace the feature table, partitioned by pair and month."""
+    store.write_table(df.select(*FEATURE_COLUMNS, utc_month("open_time").alias("month")), path, ["pair", "month"],
+                      mode="overwrite")
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -104,7 +132,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The model feature table, written partitioned by pair and read back."""
+    """The model feature table, written partitioned by pair and month and read back."""
     out = run_dir(spark, "feature_matrix")
     write_features(build_feature_matrix(Inputs(spark, root), f"{out}/stage"), f"{out}/features")
     return read_features(spark, f"{out}/features")
@@ -125,36 +153,59 @@ def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("share", F.col("filled") / F.col("bars")))
 
 
-def refresh_features(spark: SparkSession, path: str, fresh: DataFrame, changed_bars: DataFrame,
-                     since: str, staging: str) -> int:
-    """Upsert into the feature table every recomputed row that differs from the stored
-    one. Candidates are the rows the new input can reach: bars available after `since`
-    and bars whose kline changed; only pairs with a changed row are rewritten. Returns
-    the number of rewritten pair partitions; a repeated refresh finds no changed row."""
-    cut = F.lit(since).cast("timestamp")
-    candidates = fresh.where(F.col("available_at") > cut).unionByName(
-        fresh.join(changed_bars, ["pair", "open_time"], "left_semi").where(F.col("available_at") <= cut))
-    stored = read_features(spark, path)
-    same = [candidates[c].eqNullSafe(stored[c]) for c in FEATURE_COLUMNS]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    changed = candidates.join(stored, cond, "left_anti")
-    return store.upsert(spark, path, changed, ["pair", "open_time"], "pair", staging, FEATURE_SCHEMA)
+def changed_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of `fresh` that `stored` lacks (`inserted`) or holds with other values."""
+    values = [c for c in FEATURE_COLUMNS if c not in ("pair", "open_time")]
+    old = stored.select("pair", "open_time", F.struct(*values).alias("_old"))
+    same = F.col("_old").isNotNull()
+    for c in values:
+        was = F.col(f"_old.{c}")
+        equal = F.col(c).eqNullSafe(was)
+        if c in FEATURES:
+            equal = equal | F.coalesce(F.abs(F.col(c) - was) <= SAME_WITHIN, F.lit(False))
+        same = same & equal
+    return (fresh.join(old, ["pair", "open_time"], "left").where(~same)
+            .select(*FEATURE_COLUMNS, utc_month("open_time").alias("month"), F.col("_old").isNull().alias("inserted")))
+
+
+def refresh_features(spark: SparkSession, path: str, inputs: Inputs, since: str, out: str) -> DataFrame:
+    """Bring the feature table at `path` up to date with input known after `since`.
+
+    Only the bars that this input reaches are recomputed, and only pairs and months with a
+    changed row are rewritten. Returns the changed rows, as written under `out`; a repeated
+    refresh finds none. `out` must be a new folder for every refresh."""
+    fresh = build_feature_matrix(inputs.reached_since(since), f"{out}/stage")
+    changed_rows(fresh, read_features(spark, path)).write.mode("overwrite").parquet(f"{out}/changed")
+    changed = spark.read.parquet(f"{out}/changed")
+    store.upsert(spark, path, changed, ["pair", "open_time"], ["pair", "month"], f"{out}/upsert", FEATURE_SCHEMA)
+    return changed
+
+
+def _refreshed(spark: SparkSession, root: str, out: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The feature table known by `cutoff` refreshed with all later input, and the changed rows."""
+    write_features(build_feature_matrix(Inputs(spark, root, known_by=cutoff), f"{out}/stage-known"),
+                   f"{out}/features")
+    changed = refresh_features(spark, f"{out}/features", Inputs(spark, root), cutoff, f"{out}/refresh")
+    return read_features(spark, f"{out}/features"), changed
 
 
 def feature_refresh(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Write the feature table from input known by `cutoff`, then refresh it with all
-    later input, rewriting only pairs with rows whose values change."""
-    out = run_dir(spark, "feature_refresh")
-    write_features(build_feature_matrix(Inputs(spark, root, known_by=cutoff), f"{out}/stage-known"),
-                   f"{out}/features")
-    everything = Inputs(spark, root)
-    fresh = build_feature_matrix(everything, f"{out}/stage-all")
-    cut = F.lit(cutoff).cast("timestamp")
-    changed_bars = everything["klines"].where(F.col("fetched_at") > cut).select("pair", "open_time").distinct()
-    refresh_features(spark, f"{out}/features", fresh, changed_bars, cutoff, f"{out}/staging")
-    return read_features(spark, f"{out}/features")
+    later input, rewriting only pairs and months with rows whose values change."""
+    return _refreshed(spark, root, run_dir(spark, "feature_refresh"), cutoff)[0]
+
+
+def feature_refresh_partitions(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """What such a refresh did to each pair and month: rows inserted, updated and left as
+    they were, and whether its files were rewritten."""
+    table, changed = _refreshed(spark, root, run_dir(spark, "feature_refresh_partitions"), cutoff)
+    counts = changed.groupBy("pair", "month").agg(F.count_if("inserted").alias("inserted"),
+                                                  F.count_if(~F.col("inserted")).alias("updated"))
+    rows = table.groupBy("pair", utc_month("open_time").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+    done = rows.join(counts, ["pair", "month"], "left").fillna(0, ["inserted", "updated"])
+    changes = F.col("inserted") + F.col("updated")
+    return done.select("pair", "month", "inserted", "updated", (F.col("rows") - changes).alias("unchanged"),
+                       (changes > 0).alias("rewritten"))
 
 
 def author_reach(spark: SparkSession, root: str) -> DataFrame:

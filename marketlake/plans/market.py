@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.columns import hour_interval, change, pair_base, pair_quote, ratio, seconds_between, utc_day
+from marketlake.functions.columns import hour_interval, change, pair_base, pair_quote, ratio, seconds_between, utc_day, utc_month
 from marketlake.operators import candles as cdl
 from marketlake.operators import klines as kl
 from marketlake.operators import quotes as qt
@@ -30,6 +30,7 @@ BAR_SCHEMA = T.StructType([
     T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()),
     T.StructField("volume", T.DoubleType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("versions", T.IntegerType()), T.StructField("pair", T.StringType()),
+    T.StructField("month", T.DateType()),
 ])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("pair", T.StringType()), T.StructField("open_time", T.TimestampType()),
@@ -71,7 +72,7 @@ def backfill_candles(spark: SparkSession, ticks: DataFrame, late: DataFrame, pat
     # displaces the copy received first, wherever its bar lies.
     affected = cdl.unique_trades(ticks).join(touched, ["pair", "date"], "left_semi")
     fresh = cdl.bars_from_trades(affected).withColumn("day", utc_day("date"))
-    return store.upsert(spark, path, fresh, ["pair", "date"], "day", staging, CANDLE_SCHEMA)
+    return store.upsert(spark, path, fresh, ["pair", "date"], ["day"], staging, CANDLE_SCHEMA)
 
 
 def candle_backfill(spark: SparkSession, root: str, cutoff: str = BACKFILL_CUTOFF) -> DataFrame:
@@ -113,8 +114,9 @@ def trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- final bars from klines
 
 def write_bars(df: DataFrame, path: str) -> None:
-    """Replace the final bar table, partitioned by pair."""
-    store.write_table(df.select(*kl.BAR_COLUMNS), path, ["pair"], mode="overwrite")
+    """Replace the final bar table, partitioned by pair and month."""
+    store.write_table(df.select(*kl.BAR_COLUMNS, utc_month("open_time").alias("month")), path, ["pair", "month"],
+                      mode="overwrite")
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -122,12 +124,15 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_downloads(spark: SparkSession, klines: DataFrame, out: str, staging: str) -> int:
-    """Upsert a batch of kline downloads into the bar table at `out/bars` and append its
-    invalid rows to `out/quarantine`. Returns the number of rewritten pair partitions."""
-    store.write_table(kl.quarantine(klines).withColumn("day", utc_day("fetched_at")), f"{out}/quarantine", ["day"])
-    incoming = kl.merge_klines(klines)
-    return store.upsert(spark, f"{out}/bars", incoming, ["pair", "open_time"], "pair", staging,
-                        BAR_SCHEMA, merge=kl.merge_into)
+    """Upsert the final bars of a batch of kline downloads into the bar table at `out/bars`.
+    Returns the number of rewritten partitions: the pairs and months that the batch reaches.
+    A repeated call with the same `staging` folder changes nothing."""
+    def merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
+        return kl.merge_into(current, incoming).withColumn("month", utc_month("open_time"))
+
+    incoming = kl.merge_klines(klines).withColumn("month", utc_month("open_time"))
+    return store.upsert(spark, f"{out}/bars", incoming, ["pair", "open_time"], ["pair", "month"], staging,
+                        BAR_SCHEMA, merge=merge)
 
 
 def build_final_bars(spark: SparkSession, klines: DataFrame, out: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
@@ -135,7 +140,7 @@ def build_final_bars(spark: SparkSession, klines: DataFrame, out: str, cutoff: s
     merged and written, later downloads are upserted into it."""
     cut = F.lit(cutoff).cast("timestamp")
     first, later = klines.where(F.col("fetched_at") < cut), klines.where(F.col("fetched_at") >= cut)
-    store.write_table(kl.quarantine(first).withColumn("day", utc_day("fetched_at")), f"{out}/quarantine", ["day"],
+    store.write_table(kl.quarantine(klines).withColumn("day", utc_day("fetched_at")), f"{out}/quarantine", ["day"],
                       mode="overwrite")
     write_bars(kl.merge_klines(first), f"{out}/bars")
     merge_downloads(spark, later, out, f"{out}/staging")
@@ -148,8 +153,8 @@ def final_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kline_merge(spark: SparkSession, root: str) -> DataFrame:
-    """One final bar per pair and hour: the latest valid complete download, kept as a
-    pair-partitioned table that later downloads are upserted into."""
+    """One final bar per pair and hour: the latest valid complete download, kept in a
+    table by pair and month that later downloads are upserted into."""
     return build_final_bars(spark, read_table(spark, root, "klines"), run_dir(spark, "kline_merge"))
 
 

@@ -9,8 +9,10 @@ never rewritten. This gives MERGE semantics on plain Parquet without a table for
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder for a table that a stream reads before its first rows arrive."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "append") -> None:
     """Write `df` as Parquet partitioned by `partition_by`; `overwrite` replaces the table.
 
@@ -67,26 +75,49 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], partition_by: str,
+def in_partitions(columns: Sequence[str], values: Sequence[Sequence]) -> Column:
+    """Whether a row lies in one of the given partitions; prunes partition folders."""
+    *outer, last = columns
+    inner: dict = {}
+    for value in values:
+        inner.setdefault(tuple(value[:-1]), []).append(value[-1])
+    if not outer:
+        return F.col(last).isin(inner[()])
+    return reduce(or_, [reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(outer, head)]) & F.col(last).isin(tails)
+                        for head, tails in inner.items()])
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], partition_by: Sequence[str],
            staging: str, schema: T.StructType, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> int:
     """Merge `updates` into the table at `path`, rewriting only the partitions they touch.
 
     `merge(current, updates)` returns the new content of the touched partitions; by
     default each update replaces the stored row with the same key or is inserted.
-    The touched partition values (days or pairs, bounded by the table's span, not by
-    its row count) are the only thing brought to the driver; they prune the read.
-    Returns the number of rewritten partitions. Running it again with the same updates
-    leaves the table unchanged."""
-    touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
+    The touched partition values (days, or pairs and months, bounded by the table's span,
+    not by its row count) are the only thing brought to the driver; they prune the read.
+    Returns the number of rewritten partitions.
+
+    The new content is complete in `staging` before the table changes. Calling this again
+    with the same `staging` after a crash swaps that content in once more, so updates never
+    count twice. Use a new `staging` folder for every batch of updates."""
+    columns = [f.name for f in schema.fields]
+    new_rows, merged_rows = f"{staging}/updates", f"{staging}/merged"
+    staged = exists(spark, f"{merged_rows}/_SUCCESS")
+    if not staged:
+        updates.select(*columns).write.mode("overwrite").parquet(new_rows)
+    updates = read_table(spark, new_rows, schema=schema)
+    touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
     if not touched:
         return 0
-    current = read_table(spark, path, schema=schema).where(F.col(partition_by).isin(touched))
-    if merge is None:
-        merged = current.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
-    else:
-        merged = merge(current, updates)
-    columns = [f.name for f in schema.fields]
-    # Stage first: the table cannot be overwritten while the same plan reads it.
-    write_table(merged.select(*columns), staging, [partition_by], mode="overwrite")
-    replace_partitions(read_table(spark, staging, schema=schema).select(*columns), path, [partition_by])
+    if not staged:
+        if exists(spark, path):
+            current = read_table(spark, path, schema=schema).where(in_partitions(partition_by, touched))
+        else:
+            current = spark.createDataFrame([], schema)
+        if merge is None:
+            merged = current.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
+        else:
+            merged = merge(current, updates)
+        write_table(merged.select(*columns), merged_rows, partition_by, mode="overwrite")
+    replace_partitions(read_table(spark, merged_rows, schema=schema).select(*columns), path, partition_by)
     return len(touched)

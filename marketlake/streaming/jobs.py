@@ -25,7 +25,7 @@ from marketlake.operators import ingest as ing
 from marketlake.operators import klines as kl
 from marketlake.operators import strategy as st
 from marketlake.plans.ingestion import SNAPSHOT_SCHEMA
-from marketlake.plans.market import BAR_SCHEMA, CANDLE_SCHEMA, read_bars, write_bars
+from marketlake.plans.market import BAR_SCHEMA, CANDLE_SCHEMA, merge_downloads, read_bars, write_bars
 from marketlake.session import run_dir
 from marketlake.settings import DEFAULT_CHAINS, FAST_SPAN, SLOW_SPAN
 from marketlake.sources import store
@@ -243,23 +243,14 @@ def stream_tvl_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def start_kline_merge(spark: SparkSession, klines: DataFrame, out: str, checkpoint: str,
                       trigger: str | None = HOURLY) -> StreamingQuery:
-    """Upsert each micro-batch of kline downloads into the bar table and append its
-    invalid rows to the quarantine. A batch id is committed after its upsert, and a
-    replayed batch (after a restart) whose id is committed is skipped."""
-    commits = f"{out}/_commits"
-
+    """Upsert each micro-batch of kline downloads into the bar table and keep its invalid rows
+    in the quarantine. Both are written under the batch's id, so a batch that a restart
+    repeats, wherever it broke off, replaces its own rows and changes nothing else. The
+    folders under `_staging` serve only the latest batch; older ones can go at any time."""
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(spark, commits) and spark.read.parquet(commits).where(F.col("batch_id") == batch_id).count():
-            return
-        store.write_table(kl.quarantine(batch).withColumn("day", F.to_date("fetched_at")), f"{out}/quarantine",
-                          ["day"])
-        incoming = kl.merge_klines(batch)
-        if store.exists(spark, f"{out}/bars"):
-            store.upsert(spark, f"{out}/bars", incoming, ["pair", "open_time"], "pair",
-                         f"{out}/_staging/{batch_id}", BAR_SCHEMA, merge=kl.merge_into)
-        else:
-            write_bars(incoming, f"{out}/bars")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(commits)
+        invalid = kl.quarantine(batch).withColumn("batch", F.lit(batch_id))
+        store.replace_partitions(invalid, f"{out}/quarantine", ["batch"])
+        merge_downloads(spark, batch, out, f"{out}/_staging/{batch_id}")
 
     writer = klines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return _trigger(writer, trigger).start()

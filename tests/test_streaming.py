@@ -1,6 +1,7 @@
 """Streams over several landed files equal their batch jobs, and restarts repeat nothing."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -80,10 +81,15 @@ def test_kline_stream_merge_over_batches_equals_batch_merge(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-")
     klines = read_table(spark, sf001, "klines")
     land_in_parts(klines, f"{work}/landing", "fetched_at", ["2025-04-01", "2025-05-01"])
-    for _ in range(2):
+    for attempt in range(3):
         sj._run(sj.start_kline_merge(spark, stream_folder(spark, f"{work}/landing", "klines", max_files=1),
                                      f"{work}/table", f"{work}/ckpt", trigger=None))
-    got = read_bars(spark, f"{work}/table/bars")
-    want = kl.merge_klines(klines).select(*kl.BAR_COLUMNS)
-    assert_same_rows(got, want, ["pair", "open_time"])
-    assert spark.read.parquet(f"{work}/table/quarantine").count() == kl.quarantine(klines).count()
+        got = read_bars(spark, f"{work}/table/bars")
+        want = kl.merge_klines(klines).select(*kl.BAR_COLUMNS)
+        assert_same_rows(got, want, ["pair", "open_time"])
+        assert spark.read.parquet(f"{work}/table/quarantine").count() == kl.quarantine(klines).count()
+        if attempt == 0:
+            # As after a crash while the last batch was swapped in: not committed, one partition gone.
+            os.remove(f"{work}/ckpt/commits/2")
+            os.remove(f"{work}/ckpt/commits/.2.crc")
+            shutil.rmtree(f"{work}/table/bars/pair=BTC%2FUSDT/month=2025-05-01")

@@ -1,6 +1,8 @@
 """Written tables: upserts touch only what changes, repeat safely, and reads prune and merge."""
 
+import re
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ from marketlake.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
 
+def files(folder):
+    return {str(f) for f in Path(folder).rglob("*.parquet")}
+
+
 def test_candle_backfill_equals_full_build_and_repeats_safely(spark, sf001):
     out = tempfile.mkdtemp(prefix="backfill-")
     ticks = read_table(spark, sf001, "ticks")
@@ -32,12 +38,16 @@ def test_feature_refresh_equals_full_matrix_and_second_refresh_changes_nothing(s
     features.write_features(features.build_feature_matrix(features.Inputs(spark, sf001, known_by=cutoff)),
                             f"{out}/f")
     everything = features.Inputs(spark, sf001)
-    fresh = features.build_feature_matrix(everything)
-    changed = everything["klines"].where(F.col("fetched_at") > F.lit(cutoff).cast("timestamp")) \
-        .select("pair", "open_time").distinct()
-    assert features.refresh_features(spark, f"{out}/f", fresh, changed, cutoff, f"{out}/s1") > 0
-    assert_same_rows(features.read_features(spark, f"{out}/f"), fresh, ["pair", "open_time"])
-    assert features.refresh_features(spark, f"{out}/f", fresh, changed, cutoff, f"{out}/s2") == 0
+    before = files(f"{out}/f")
+    changed = features.refresh_features(spark, f"{out}/f", everything, cutoff, f"{out}/r1")
+    touched = {(r["pair"], str(r["month"])) for r in changed.select("pair", "month").distinct().collect()}
+    assert touched and "2025-03-01" not in {m for _, m in touched}
+    after = files(f"{out}/f")
+    assert {f for f in before if "month=2025-03-01" in f} == {f for f in after if "month=2025-03-01" in f} != set()
+    assert_same_rows(features.read_features(spark, f"{out}/f"), features.build_feature_matrix(everything),
+                     ["pair", "open_time"])
+    assert features.refresh_features(spark, f"{out}/f", everything, cutoff, f"{out}/r2").count() == 0
+    assert files(f"{out}/f") == after
 
 
 def test_features_use_nothing_known_later(spark, sf001):
@@ -61,7 +71,8 @@ def test_snapshot_reload_merges_schemas_and_prunes(spark, sf001):
     ts = [r["timestamp"] for r in early]
     assert ts == sorted(ts)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], ", plan).group(1)
+    assert "= ledgerlens" in filters and "day" in filters
 
 
 def test_walk_forward_folds_do_not_leak(spark, sf001):
