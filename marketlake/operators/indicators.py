@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,13 +62,19 @@ def ema(df: DataFrame, spans: dict[str, float], key: Sequence[str] = ("pair",),
     return df.groupBy(*key).applyInPandas(per_key, schema)
 
 
+def crossings(fast: str, slow: str) -> tuple[Column, Column]:
+    """Whether the EMA column `fast` crosses above `slow` (enter) or below it (exit); false on
+    a key's first row and never null. Needs the columns that `ema` adds `with_previous`."""
+    f, s, fp, sp = F.col(fast), F.col(slow), F.col(f"{fast}_prev"), F.col(f"{slow}_prev")
+    return (F.coalesce(~F.col("_first") & (f > s) & (fp <= sp), F.lit(False)),
+            F.coalesce(~F.col("_first") & (f < s) & (fp >= sp), F.lit(False)))
+
+
 def crossover_signals(bars: DataFrame, fast: float = 12, slow: float = 26, key: Sequence[str] = ("pair",),
                       order: str = "open_time") -> DataFrame:
     """EMA crossover: enter when the fast EMA crosses above the slow one, exit on the
     opposite cross; both false on a key's first row and never null."""
     df = ema(bars, {"ema_fast": fast, "ema_slow": slow}, key=key, order=order, with_previous=True)
-    f, s, fp, sp = F.col("ema_fast"), F.col("ema_slow"), F.col("ema_fast_prev"), F.col("ema_slow_prev")
-    enter = F.coalesce(~F.col("_first") & (f > s) & (fp <= sp), F.lit(False))
-    exit_ = F.coalesce(~F.col("_first") & (f < s) & (fp >= sp), F.lit(False))
+    enter, exit_ = crossings("ema_fast", "ema_slow")
     return (df.withColumn("enter_long", enter).withColumn("exit_long", exit_)
             .drop("_first", "ema_fast_prev", "ema_slow_prev"))

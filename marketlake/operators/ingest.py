@@ -23,11 +23,6 @@ SNAPSHOT_COLUMNS = ("chain", "tvl_usd", "timestamp", "source", "day")
 PANEL_COLUMNS = ("payload_id", "source", "fetched_at", "chain", "pos", "tvl_usd")
 
 
-def unique_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id; rows landed twice are identical copies."""
-    return payloads.dropDuplicates(["payload_id"])
-
-
 def poll_status() -> F.Column:
     """Why a poll did or did not yield a snapshot, for one requested chain (`idx`, `entry`)."""
     return (F.when(~http_ok(), F.lit("http_error"))
@@ -65,18 +60,15 @@ def to_snapshots(outcomes: DataFrame) -> DataFrame:
                     utc_day("fetched_at").alias("day")))
 
 
-def source_snapshots(source: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
-    """The transform of one source: its payload rows to snapshot rows."""
-    def transform(payloads: DataFrame, chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
-        return to_snapshots(poll_outcomes(payloads.where(F.col("source") == source), chains))
-    transform.__name__ = f"{source}_snapshots"
-    return transform
+def tvl_snapshots(payloads: DataFrame, chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
+    """The transform of sources with a registered body layout: payload rows to snapshot rows."""
+    return to_snapshots(poll_outcomes(payloads, chains))
 
 
 # One transform per source; a new source registers its own function here.
 SOURCE_TRANSFORMS: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
-    "chainstats": source_snapshots("chainstats"),
-    "ledgerlens": source_snapshots("ledgerlens"),
+    "chainstats": tvl_snapshots,
+    "ledgerlens": tvl_snapshots,
 }
 
 
@@ -89,10 +81,11 @@ def union_snapshots(*frames: DataFrame) -> DataFrame:
 
 
 def ingest(payloads: DataFrame, transforms: dict | None = None, chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
-    """Apply each source's transform to its payloads and union the results by name.
-    Payloads of sources without a transform give no rows."""
+    """Hand each source's payloads, and no others, to its transform and union the results by
+    name. Payloads of sources without a transform give no rows."""
     transforms = transforms or SOURCE_TRANSFORMS
-    return union_snapshots(*[fn(payloads, chains) for fn in transforms.values()])
+    return union_snapshots(*[fn(payloads.where(F.col("source") == source), chains)
+                             for source, fn in transforms.items()])
 
 
 def chain_panel(payloads: DataFrame) -> DataFrame:
@@ -100,8 +93,9 @@ def chain_panel(payloads: DataFrame) -> DataFrame:
     payload_id, source, fetched_at, chain, pos, tvl_usd.
 
     Each payload_id counts once. The first object entry carrying a name decides for
-    that name; it gives a row only when its value is a finite number."""
-    return chain_panel_rows(unique_payloads(payloads))
+    that name; it gives a row only when its value is a finite number. Copies are dropped
+    after decoding, so no body is shuffled."""
+    return chain_panel_rows(payloads).dropDuplicates(["payload_id", "source", "chain"])
 
 
 def chain_panel_rows(payloads: DataFrame) -> DataFrame:
@@ -116,8 +110,8 @@ def chain_panel_rows(payloads: DataFrame) -> DataFrame:
 
 def poll_health(payloads: DataFrame) -> DataFrame:
     """Per unique payload: source, fetched_at and status ('http_error', 'bad_json' or 'ok')."""
-    df = unique_payloads(payloads).withColumn("shape_ok", entry_array().isNotNull())
+    df = payloads.withColumn("shape_ok", entry_array().isNotNull())
     status = (F.when(~http_ok(), F.lit("http_error"))
               .when(~F.col("shape_ok"), F.lit("bad_json"))
               .otherwise(F.lit("ok")))
-    return df.select("payload_id", "source", "fetched_at", status.alias("status"))
+    return df.select("payload_id", "source", "fetched_at", status.alias("status")).distinct()

@@ -8,7 +8,7 @@ FX rates, done with the bucketed as-of join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import pair_quote, plus_minutes, ratio, seconds_between, utc_day
@@ -109,3 +109,29 @@ def order_audit(per_order: DataFrame, valued: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("usd_value").isNull(), 1)).alias("unvalued"),
                  ratio(F.sum("filled_qty"), F.sum("qty")).alias("filled_qty_ratio"),
                  F.sum("fees").alias("fees")))
+
+
+def daily_ledger(orders: DataFrame, fills: DataFrame, bars: DataFrame, fx: DataFrame) -> DataFrame:
+    """What the bot holds of each pair at the end of each UTC day and has earned with it by then,
+    from the pair's first fill to the last fill of any pair. Fills are first summed by day, so
+    the running totals and price lookups work on one row per pair and day."""
+    o = unique_orders(orders).select("order_id", "pair", "side")
+    f = fills.dropDuplicates(["fill_id"]).join(o, ["order_id"], "inner")
+    bought = F.when(F.col("side") == "buy", F.col("fill_qty")).otherwise(-F.col("fill_qty"))
+    daily = (f.groupBy("pair", utc_day("filled_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("fills"), F.sum(bought).alias("_bought"),
+                  F.sum(-bought * F.col("fill_price") - F.coalesce("fee", F.lit(0.0))).alias("_earned")))
+    last = daily.agg(F.max("day")).first()[0]
+    days = daily.groupBy("pair").agg(F.explode(F.sequence(F.min("day"), F.lit(last).cast("date"))).alias("day"))
+    so_far = Window.partitionBy("pair").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ledger = (days.join(daily, ["pair", "day"], "left")
+              .select("pair", "day", F.coalesce("fills", F.lit(0)).cast("long").alias("fills"),
+                      F.sum("_bought").over(so_far).alias("position"), F.sum("_earned").over(so_far).alias("cash"),
+                      F.date_add("day", 1).cast("timestamp").alias("_end"), pair_quote("pair").alias("currency")))
+    closes = bars.select("pair", F.col("available_at").alias("_closed"), F.col("close").alias("mark"))
+    rates = fx.groupBy("currency", F.col("ts").alias("_rated")).agg(F.max("usd_rate").alias("usd_rate"))
+    marked = asof_join(ledger, closes, ["pair"], "_end", "_closed", ["mark"])
+    marked = asof_join(marked, rates, ["currency"], "_end", "_rated", ["usd_rate"])
+    profit = F.col("cash") + F.col("position") * F.col("mark")
+    return marked.select("pair", "day", "fills", "position", "cash", "mark", profit.alias("profit"),
+                         (profit * F.col("usd_rate")).alias("profit_usd"))

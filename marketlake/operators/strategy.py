@@ -8,7 +8,9 @@ indicator and never signals; `CrossoverStrategy` is the opt-in EMA crossover.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.indicators import crossover_signals
@@ -86,8 +88,9 @@ def _roi_ratio(elapsed_minutes, roi: dict) -> F.Column:
 
 
 def signal_outcomes(signals: DataFrame, bars: DataFrame, roi: dict | None = None, stoploss: float = STOPLOSS,
-                    horizon_hours: int = 24) -> DataFrame:
-    """Label each entry signal with its first exit within the horizon.
+                    horizon_hours: int = 24, key: Sequence[str] = ("pair",)) -> DataFrame:
+    """Label each entry signal with its first exit within the horizon. Signals meet the bars
+    with the same `key`.
 
     Entry is the open of the pair's next bar. Bars are scanned from the entry bar for
     `horizon_hours` of clock time; in each bar the first rule that holds exits: open at
@@ -96,22 +99,23 @@ def signal_outcomes(signals: DataFrame, bars: DataFrame, roi: dict | None = None
     bucket), each signal probing its own bucket and the next, so no signal is compared
     with more than two horizons of bars."""
     roi = roi or MINIMAL_ROI
+    key = list(key)
     span = horizon_hours * 3600
-    w = Window.partitionBy("pair").orderBy("open_time")
-    nxt = (bars.select("pair", "open_time", "open")
+    w = Window.partitionBy(*key).orderBy("open_time")
+    nxt = (bars.select(*key, "open_time", "open")
            .withColumn("entry_date", F.lead("open_time").over(w))
            .withColumn("entry_price", F.lead("open").over(w)))
-    sig = (signals.where(F.col("enter_long")).select("pair", F.col("open_time").alias("signal_date"))
-           .join(nxt.select("pair", F.col("open_time").alias("signal_date"), "entry_date", "entry_price"),
-                 ["pair", "signal_date"], "inner")
+    sig = (signals.where(F.col("enter_long")).select(*key, F.col("open_time").alias("signal_date"))
+           .join(nxt.select(*key, F.col("open_time").alias("signal_date"), "entry_date", "entry_price"),
+                 [*key, "signal_date"], "inner")
            .where(F.col("entry_date").isNotNull())
            .withColumn("stop", F.round(F.col("entry_price") * (1.0 + stoploss), 8))
            .withColumn("_b", F.floor(F.unix_seconds("entry_date") / span)))
     probes = sig.withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
-    b = bars.select("pair", "open_time", "open", "high", "low", "close", "exit_long") \
+    b = bars.select(*key, "open_time", "open", "high", "low", "close", "exit_long") \
         .withColumn("_b", F.floor(F.unix_seconds("open_time") / span))
     end = F.col("entry_date") + F.expr(f"INTERVAL {horizon_hours} HOURS")
-    cand = probes.join(b, ["pair", "_b"], "inner").where((F.col("open_time") >= F.col("entry_date"))
+    cand = probes.join(b, [*key, "_b"], "inner").where((F.col("open_time") >= F.col("entry_date"))
                                                           & (F.col("open_time") < end))
     elapsed = (F.unix_seconds("open_time") - F.unix_seconds("entry_date")) / 60.0
     target = F.round(F.col("entry_price") * (1.0 + _roi_ratio(elapsed, roi)), 8)
@@ -126,36 +130,55 @@ def signal_outcomes(signals: DataFrame, bars: DataFrame, roi: dict | None = None
     cand = cand.withColumn("_hit", hit)
     first = F.min(F.when(F.col("_hit").isNotNull(),
                          F.struct("open_time", F.col("_hit.reason").alias("reason"), F.col("_hit.price").alias("price"))))
-    agg = (cand.groupBy("pair", "signal_date", "entry_date", "entry_price")
+    agg = (cand.groupBy(*key, "signal_date", "entry_date", "entry_price")
            .agg(first.alias("_x"), F.max(F.struct("open_time", "close")).alias("_last")))
-    last_bar = bars.groupBy("pair").agg(F.max("open_time").alias("_pair_last"))
-    out = agg.join(last_bar, ["pair"], "left")
+    last_bar = bars.groupBy(*key).agg(F.max("open_time").alias("_pair_last"))
+    out = agg.join(last_bar, key, "left")
     censored = F.col("_x").isNull() & (F.col("_pair_last") < F.col("entry_date") + F.expr(f"INTERVAL {horizon_hours - 1} HOURS"))
     exit_date = F.when(F.col("_x").isNotNull(), F.col("_x.open_time")).when(~censored, F.col("_last.open_time"))
     exit_price = F.when(F.col("_x").isNotNull(), F.col("_x.price")).when(~censored, F.col("_last.close"))
     reason = F.when(F.col("_x").isNotNull(), F.col("_x.reason")).when(censored, F.lit("censored")) \
         .otherwise(F.lit("horizon"))
-    return out.select("pair", "signal_date", "entry_date", "entry_price", exit_date.alias("exit_date"),
+    return out.select(*key, "signal_date", "entry_date", "entry_price", exit_date.alias("exit_date"),
                       exit_price.alias("exit_price"), reason.alias("exit_reason"),
                       (exit_price / F.col("entry_price") - 1.0).alias("return_ratio"))
 
 
+def _results() -> list[Column]:
+    r = F.col("return_ratio")
+    return [F.count(F.lit(1)).alias("trades"), F.count(F.when(r > 0, 1)).alias("wins"), F.avg(r).alias("mean_return"),
+            F.sum(F.when(r > 0, r)).alias("_gain"), F.sum(F.when(r < 0, r)).alias("_loss")]
+
+
+def _win_rate() -> Column:
+    return F.when(F.col("trades") > 0, F.col("wins") / F.col("trades")).alias("win_rate")
+
+
+def _profit_factor() -> Column:
+    return F.when(F.col("_loss") < 0, F.coalesce(F.col("_gain"), F.lit(0.0)) / F.abs(F.col("_loss"))).alias("profit_factor")
+
+
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
     """Trades, wins, win rate, mean return and profit factor per (pair, exit_reason),
     per pair (level 1) and overall (level 2); censored outcomes are left out. The total
     row exists even without outcomes."""
     done = outcomes.where(F.col("exit_reason") != "censored")
-    r = F.col("return_ratio")
-    aggs = [F.count(F.lit(1)).alias("trades"), F.count(F.when(r > 0, 1)).alias("wins"),
-            F.avg(r).alias("mean_return"), F.sum(F.when(r > 0, r)).alias("_gain"),
-            F.sum(F.when(r < 0, r)).alias("_loss")]
     level = (F.grouping("pair") + F.grouping("exit_reason")).cast("int")
-    grouped = done.rollup("pair", "exit_reason").agg(*aggs, level.alias("level")).where(F.col("level") < 2)
-    total = done.agg(*aggs).select(F.lit(2).alias("level"), F.lit(None).cast("string").alias("pair"),
-                                   F.lit(None).cast("string").alias("exit_reason"), "*")
-    both = grouped.unionByName(total)
-    return both.select("level", "pair", "exit_reason", "trades", "wins",
-                       F.when(F.col("trades") > 0, F.col("wins") / F.col("trades")).alias("win_rate"),
-                       "mean_return",
-                       F.when(F.col("_loss") < 0, F.coalesce(F.col("_gain"), F.lit(0.0)) / F.abs(F.col("_loss")))
-                       .alias("profit_factor"))
+    grouped = done.rollup("pair", "exit_reason").agg(*_results(), level.alias("level")).where(F.col("level") < 2)
+    total = done.agg(*_results()).select(F.lit(2).alias("level"), F.lit(None).cast("string").alias("pair"),
+                                         F.lit(None).cast("string").alias("exit_reason"), "*")
+    return grouped.unionByName(total).select("level", "pair", "exit_reason", "trades", "wins", _win_rate(),
+                                             "mean_return", _profit_factor())
+
+
+SETTING = ("fast", "slow", "stoploss", "roi")
+
+
+def rank_settings(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
+    """One row per strategy setting, also for those without trades, ranked by mean return."""
+    done = outcomes.where(F.col("exit_reason") != "censored").groupBy(*SETTING).agg(*_results())
+    found = settings.join(done, list(SETTING), "left").fillna(0, ["trades", "wins"])
+    # There are only as many rows as settings.
+    best = Window.orderBy(F.round("mean_return", 9).desc_nulls_last(), *SETTING)
+    return found.select(*SETTING, "trades", "wins", _win_rate(), "mean_return", _profit_factor(),
+                        F.row_number().over(best).alias("rank"))

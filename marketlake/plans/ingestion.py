@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.columns import epoch_ms, hour_start
+from marketlake.functions.columns import epoch_ms, hour_start, utc_day
 from marketlake.operators import ingest as ing
 from marketlake.operators import tvl
 from marketlake.session import run_dir
@@ -40,10 +40,23 @@ def write_snapshots(df: DataFrame, path: str) -> None:
     store.write_table(df, path, ["source", "day"], mode="append")
 
 
-def read_snapshots(spark: SparkSession, path: str, source: str | None = None,
-                   days: tuple | None = None, schema: T.StructType | None = SNAPSHOT_SCHEMA) -> DataFrame:
+def read_snapshots(spark: SparkSession, path: str, source: str | None = None, days: tuple | None = None,
+                   schema: T.StructType | None = SNAPSHOT_SCHEMA, layout: str = "partitioned") -> DataFrame:
     """Read snapshots back, pruned to one source and an inclusive day range, ordered by timestamp.
-    Without a schema, the columns of all files are merged; added ones come last."""
+    Without a schema, the columns of all files are merged; added ones come last.
+
+    `layout="daily_files"` reads the collector's older archive, `<source>/<YYYY-MM-DD>.parquet`.
+    There a day's last rows may lie in the next day's file, so days come from the timestamps."""
+    if layout == "daily_files":
+        stored = T.StructType([f for f in SNAPSHOT_SCHEMA.fields if f.name != "day"])
+        df = spark.read.schema(stored).parquet(f"{path}/{source or '*'}/*.parquet")
+        df = df.withColumn("day", utc_day(F.timestamp_millis("timestamp")))
+        low, high = days or (None, None)
+        if low is not None:
+            df = df.where(F.col("day") >= F.lit(low))
+        if high is not None:
+            df = df.where(F.col("day") <= F.lit(high))
+        return df.orderBy("timestamp")
     df = store.read_table(spark, path, schema=schema, merge_schema=True,
                           where={"source": source, "day": days})
     names = [f.name for f in (schema or SNAPSHOT_SCHEMA).fields]
@@ -51,6 +64,15 @@ def read_snapshots(spark: SparkSession, path: str, source: str | None = None,
     return df.select(*names, *added).orderBy("timestamp")
 
 
+def import_archive(spark: SparkSession, archive: str, payloads: DataFrame, out: str,
+                   chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
+    """Copy the collector's archive of daily files into the snapshot table at `out`, append the
+    snapshots of `payloads`, which the archive lacks, and return the whole table."""
+    write_snapshots(read_snapshots(spark, archive, layout="daily_files"), out)
+    write_snapshots(ing.ingest(payloads, chains=chains), out)
+    return store.read_table(spark, out, schema=SNAPSHOT_SCHEMA).select(*ing.SNAPSHOT_COLUMNS)
+
+
 def ingest_payloads(spark: SparkSession, payloads: DataFrame, out: str,
                     chains: Sequence[str] = DEFAULT_CHAINS, source: str = "chainstats",
                     shape: str | None = None) -> DataFrame:
@@ -79,16 +101,23 @@ def tvl_ingest(spark: SparkSession, root: str, chains: Sequence[str] = DEFAULT_C
 
 def tvl_poll_outcomes(spark: SparkSession, root: str, chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
     """One status per chainstats poll and requested chain, each payload counted once."""
-    payloads = ing.unique_payloads(read_table(spark, root, "payloads").where(F.col("source") == "chainstats"))
-    return ing.poll_outcomes(payloads, chains).drop("source")
+    payloads = read_table(spark, root, "payloads").where(F.col("source") == "chainstats")
+    return ing.poll_outcomes(payloads, chains).drop("source").distinct()
+
+
+def ingest_sources(spark: SparkSession, payloads: DataFrame, out: str, transforms: dict | None = None,
+                   chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
+    """Each source's payloads through its own transform, unioned by name, written by source and
+    day to the table at `out` and read back. A transform may add columns of its own."""
+    rows = ing.ingest(payloads, transforms, chains)
+    write_snapshots(rows, out)
+    return store.read_table(spark, out, schema=rows.schema).select(*rows.columns)
 
 
 def multi_source_ingest(spark: SparkSession, root: str, chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
     """Each source's own transform over its payloads, unioned by name and written by source and day."""
-    out = run_dir(spark, "multi_source_ingest")
-    snapshots = ing.ingest(read_table(spark, root, "payloads"), ing.SOURCE_TRANSFORMS, chains)
-    write_snapshots(snapshots, f"{out}/snapshots")
-    return store.read_table(spark, f"{out}/snapshots", schema=SNAPSHOT_SCHEMA).select(*ing.SNAPSHOT_COLUMNS)
+    return ingest_sources(spark, read_table(spark, root, "payloads"), f"{run_dir(spark, 'multi_source_ingest')}/snapshots",
+                          chains=chains)
 
 
 def snapshot_reload(spark: SparkSession, root: str, source: str = "chainstats", days: tuple | None = None,

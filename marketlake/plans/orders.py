@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import orders as od
+from marketlake.operators.klines import merge_klines
 from marketlake.session import run_dir
 from marketlake.sources import store
 from marketlake.sources.tables import read_table
@@ -43,3 +44,9 @@ def order_audit(spark: SparkSession, root: str) -> DataFrame:
     store.write_table(audit, f"{out}/audit", ["day"], mode="overwrite")
     df = spark.read.parquet(f"{out}/audit")
     return df.select("pair", "day", "orders", "unfilled", "usd_value", "unvalued", "filled_qty_ratio", "fees")
+
+
+def bot_profit_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily position, cash and profit of the bot per pair, in the quote currency and in USD."""
+    return od.daily_ledger(read_table(spark, root, "bot_orders"), read_table(spark, root, "order_fills"),
+                           merge_klines(read_table(spark, root, "klines")), read_table(spark, root, "fx_rates"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +50,15 @@ def crossover_signals(spark: SparkSession, root: str, fast: float = FAST_SPAN, s
         *SIGNAL_BAR_COLUMNS, "ema_fast", "ema_slow", "enter_long", "exit_long")
 
 
+def written_signals(signals: DataFrame, out: str) -> DataFrame:
+    """Signals written once, as the steps after them read them several times."""
+    signals.write.mode("overwrite").parquet(f"{out}/signals")
+    return signals.sparkSession.read.schema(signals.schema).parquet(f"{out}/signals")
+
+
 def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome label of every crossover entry signal (stop -2%, target +10%, 24 h horizon)."""
-    signals = crossover_signals(spark, root)
+    signals = written_signals(crossover_signals(spark, root), run_dir(spark, "signal_outcomes"))
     return st.signal_outcomes(signals, signals)
 
 
@@ -58,6 +67,30 @@ def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     return st.outcome_summary(signal_outcomes(spark, root))
 
 
+def strategy_sweep(spark: SparkSession, root: str, fast: Sequence[int] = (6, 12, 24),
+                   slow: Sequence[int] = (26, 52, 104), stoploss: Sequence[float] = (-0.02, -0.05),
+                   roi: Sequence[float] = (0.05, 0.10)) -> DataFrame:
+    """Backtest the crossover strategy with every combination of EMA spans, stop and profit
+    target, and rank them. All EMAs come from one pass over the bars."""
+    bars = final_bars(spark, root).select(*SIGNAL_BAR_COLUMNS)
+    averages = ind.ema(bars, {f"ema_{n}": n for n in sorted({*fast, *slow})}, with_previous=True)
+    spans = []
+    for f, s in product(fast, slow):
+        enter, exit_ = ind.crossings(f"ema_{f}", f"ema_{s}")
+        spans.append(F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow"), enter.alias("enter_long"),
+                              exit_.alias("exit_long")))
+    signals = averages.select(*SIGNAL_BAR_COLUMNS, F.inline(F.array(*spans)))
+    out = run_dir(spark, "strategy_sweep")
+    signals = written_signals(signals, out)
+    for stop, target in product(stoploss, roi):
+        found = st.signal_outcomes(signals, signals, {0: target}, stop, key=("fast", "slow", "pair"))
+        (found.withColumn("stoploss", F.lit(stop)).withColumn("roi", F.lit(target))
+         .write.mode("append").parquet(f"{out}/outcomes"))
+    settings = spark.createDataFrame(list(product(fast, slow, stoploss, roi)),
+                                     "fast int, slow int, stoploss double, roi double")
+    return st.rank_settings(spark.read.parquet(f"{out}/outcomes"), settings)
+
+
 def write_backtest(spark: SparkSession, outcomes: DataFrame, out: str) -> DataFrame:
     """Write the outcome table and the summary report built from it; return the report."""
     outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
@@ -69,7 +102,7 @@ def write_backtest(spark: SparkSession, outcomes: DataFrame, out: str) -> DataFr
 def default_backtest(spark: SparkSession, root: str) -> DataFrame:
     """The backtest as the project stands: default strategy, outcome labels, report."""
     out = run_dir(spark, "default_backtest")
-    signals = default_strategy_signals(spark, root)
+    signals = written_signals(default_strategy_signals(spark, root), out)
     return write_backtest(spark, st.signal_outcomes(signals, signals), out)
 
 
@@ -79,9 +112,7 @@ def crossover_backtest(spark: SparkSession, root: str, balance: float = 1000.0,
     walk-forward model scores, capped per bar by stake allocation, labelled with
     outcomes and summarised."""
     out = run_dir(spark, "crossover_backtest")
-    signals = crossover_signals(spark, root)
-    signals.write.mode("overwrite").parquet(f"{out}/signals")
-    signals = spark.read.parquet(f"{out}/signals")
+    signals = written_signals(crossover_signals(spark, root), out)
     scores = scores if scores is not None else walk_forward_scores(spark, root)
     gated = st.gate_entries(signals, scores, threshold)
     kept = st.allocate_stakes(gated.where(F.col("enter_long")), balance)

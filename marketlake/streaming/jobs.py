@@ -11,7 +11,9 @@ rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from marketlake.operators import strategy as st
 from marketlake.plans.ingestion import SNAPSHOT_SCHEMA
 from marketlake.plans.market import BAR_SCHEMA, CANDLE_SCHEMA, merge_downloads, read_bars, write_bars
 from marketlake.session import run_dir
-from marketlake.settings import DEFAULT_CHAINS, FAST_SPAN, SLOW_SPAN
+from marketlake.settings import DEFAULT_CHAINS, FAST_SPAN, MINIMAL_ROI, SLOW_SPAN, STOPLOSS
 from marketlake.sources import store
 from marketlake.sources.tables import read_table, stream_table
 
@@ -120,9 +122,10 @@ def live_default_signals(spark: SparkSession, root: str) -> DataFrame:
 SIGNAL_STATE = "last_time timestamp, ema_fast double, ema_slow double"
 
 
-def ema_state_function(time_col: str, fast: float = FAST_SPAN, slow: float = SLOW_SPAN):
+def ema_state_function(time_col: str, fast: float = FAST_SPAN, slow: float = SLOW_SPAN, carry: Sequence[str] = ()):
     """Per-key state update for `applyInPandasWithState`: sort the key's new rows, skip
-    rows at or before the last processed time, step both EMAs and emit crossovers."""
+    rows at or before the last processed time, step both EMAs and emit crossovers, with
+    the columns `carry` of each bar."""
     af, aslow = 2.0 / (fast + 1.0), 2.0 / (slow + 1.0)
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -143,25 +146,26 @@ def ema_state_function(time_col: str, fast: float = FAST_SPAN, slow: float = SLO
                 enter = bool(nf > ns and ef <= es)
                 exit_ = bool(nf < ns and ef >= es)
             ef, es, last = nf, ns, getattr(row, time_col)
-            out.append((key[0], last, close, nf, ns, enter, exit_))
+            out.append((key[0], last, close, nf, ns, enter, exit_, *[getattr(row, c) for c in carry]))
         if last is not None:
             state.update((pd.Timestamp(last).to_pydatetime(), ef, es))
-        yield pd.DataFrame(out, columns=["pair", time_col, "close", "ema_fast", "ema_slow", "enter_long", "exit_long"])
+        yield pd.DataFrame(out, columns=["pair", time_col, "close", "ema_fast", "ema_slow", "enter_long", "exit_long", *carry])
 
     return update
 
 
-def signal_stream(bars: DataFrame, time_col: str, fast: float = FAST_SPAN, slow: float = SLOW_SPAN) -> DataFrame:
-    schema = (f"pair string, {time_col} timestamp, close double, ema_fast double, ema_slow double, "
-              "enter_long boolean, exit_long boolean")
-    return (bars.select("pair", time_col, "close").groupBy("pair")
-            .applyInPandasWithState(ema_state_function(time_col, fast, slow), schema, SIGNAL_STATE, "append",
+def signal_stream(bars: DataFrame, time_col: str, fast: float = FAST_SPAN, slow: float = SLOW_SPAN,
+                  carry: Sequence[str] = ()) -> DataFrame:
+    schema = ", ".join([f"pair string, {time_col} timestamp, close double, ema_fast double, ema_slow double, "
+                        "enter_long boolean, exit_long boolean", *[f"{c} double" for c in carry]])
+    return (bars.select("pair", time_col, "close", *carry).groupBy("pair")
+            .applyInPandasWithState(ema_state_function(time_col, fast, slow, carry), schema, SIGNAL_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
 
 
 def start_signal_stream(bars: DataFrame, time_col: str, out: str, checkpoint: str,
-                        trigger: str | None = "1 minute") -> StreamingQuery:
-    writer = (signal_stream(bars, time_col).writeStream.format("parquet").option("path", out)
+                        trigger: str | None = "1 minute", carry: Sequence[str] = ()) -> StreamingQuery:
+    writer = (signal_stream(bars, time_col, carry=carry).writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger).start()
 
@@ -176,6 +180,118 @@ def live_signal_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/signals")
 
 
+# ---------------------------------------------------------------- live outcomes
+
+SIGNAL_SCHEMA = ("pair string, date timestamp, close double, ema_fast double, ema_slow double, enter_long boolean, "
+                 "exit_long boolean, open double, high double, low double")
+OUTCOME_COLUMNS = ("pair", "signal_date", "entry_date", "entry_price", "exit_date", "exit_price", "exit_reason", "return_ratio")
+
+
+class OpenEntry(NamedTuple):
+    """An entry whose outcome isn't decided. Until the pair's next bar opens, only its signal is known."""
+    signal_date: float
+    entry_date: float | None = None
+    price: float | None = None
+    stop: float | None = None
+    target: float | None = None
+    last_date: float | None = None
+    last_close: float | None = None
+
+    def decided(self, bar, now: float, horizon: float) -> tuple | None:
+        """When, at what price and why the entry ends by this bar, if it does."""
+        if now < self.entry_date + horizon:
+            if bar.open <= self.stop:
+                return now, bar.open, "stop_loss"
+            if bar.open >= self.target:
+                return now, bar.open, "roi"
+            if bar.low <= self.stop:
+                return now, self.stop, "stop_loss"
+            if bar.high >= self.target:
+                return now, self.target, "roi"
+            if bar.exit_long:
+                return now, bar.close, "exit_signal"
+            if now >= self.entry_date + horizon - 3600:
+                return now, bar.close, "horizon"
+            return None
+        return self.last_date, self.last_close, "horizon"
+
+
+def outcome_state_function(horizon_hours: int):
+    """Per-pair state update for `applyInPandasWithState`: the undecided entries meet each new
+    bar in order, and an entry leaves the state with the bar that decides it."""
+    horizon = horizon_hours * 3600.0
+
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bars = pd.concat(list(chunks), ignore_index=True).sort_values("date")
+        waiting = [OpenEntry(*e) for e in json.loads(state.get[0])] if state.exists else []
+        out = []
+        for bar in bars.itertuples(index=False):
+            now, undecided = bar.date.timestamp(), []
+            for entry in waiting:
+                if entry.entry_date is None:
+                    entry = entry._replace(entry_date=now, price=bar.open, stop=bar.stop, target=bar.target)
+                end = entry.decided(bar, now, horizon)
+                if end is None:
+                    undecided.append(entry._replace(last_date=now, last_close=bar.close))
+                else:
+                    times = [pd.Timestamp(t, unit="s") for t in (entry.signal_date, entry.entry_date, end[0])]
+                    out.append((key[0], times[0], times[1], entry.price, times[2], end[1], end[2], end[1] / entry.price - 1.0))
+            waiting = undecided + ([OpenEntry(now)] if bar.enter_long else [])
+        state.update((json.dumps(waiting),))
+        yield pd.DataFrame(out, columns=OUTCOME_COLUMNS)
+
+    return update
+
+
+def outcome_stream(signals: DataFrame, roi: float = MINIMAL_ROI[0], stoploss: float = STOPLOSS,
+                   horizon_hours: int = 24) -> DataFrame:
+    """The outcome of every entry signal, once the bars so far decide it, by the rules of
+    `operators.strategy.signal_outcomes`. An entry is at a bar's open, so each bar brings the
+    stop and target that an entry there would have."""
+    level = lambda ratio: F.round(F.col("open") * (1.0 + ratio), 8)
+    bars = signals.select("pair", "date", "open", "high", "low", "close", "enter_long", "exit_long",
+                          level(stoploss).alias("stop"), level(roi).alias("target"))
+    return bars.groupBy("pair").applyInPandasWithState(
+        outcome_state_function(horizon_hours),
+        "pair string, signal_date timestamp, entry_date timestamp, entry_price double, exit_date timestamp, "
+        "exit_price double, exit_reason string, return_ratio double",
+        "waiting string", "append", GroupStateTimeout.NoTimeout)
+
+
+def start_live_run(spark: SparkSession, ticks: DataFrame, out: str, trigger: str = "1 minute") -> list[StreamingQuery]:
+    """The live run with the crossover strategy: three queries that run at the same time, each
+    reading the table that the one before it appends to. Trades become closed candles in
+    `out/candles`, candles signals in `out/signals`, and signals outcomes in `out/outcomes`.
+    Called again with the same `out`, every query goes on where it stopped."""
+    for table in ("candles", "signals"):
+        store.make_folder(spark, f"{out}/{table}")
+    candles = start_stream_candles(ticks, f"{out}/candles", f"{out}/checkpoint-candles", trigger=trigger)
+    closed = spark.readStream.schema(CANDLE_SCHEMA).parquet(f"{out}/candles")
+    signals = start_signal_stream(closed, "date", f"{out}/signals", f"{out}/checkpoint-signals", trigger,
+                                  carry=("open", "high", "low"))
+    outcomes = (outcome_stream(spark.readStream.schema(SIGNAL_SCHEMA).parquet(f"{out}/signals"))
+                .writeStream.format("parquet").option("path", f"{out}/outcomes")
+                .option("checkpointLocation", f"{out}/checkpoint-outcomes").outputMode("append"))
+    return [candles, signals, _trigger(outcomes, trigger).start()]
+
+
+def run_live(spark: SparkSession, ticks: DataFrame, out: str) -> DataFrame:
+    """Run the live queries together until all trades landed so far have passed through them."""
+    queries = start_live_run(spark, ticks, out, trigger="1 second")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    return spark.read.parquet(f"{out}/outcomes")
+
+
+def live_signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of the crossover strategy's live entries, from trades to outcome in one live run."""
+    return run_live(spark, stream_table(spark, root, "ticks"), run_dir(spark, "live_signal_outcomes"))
+
+
 def stream_signals(spark: SparkSession, root: str) -> DataFrame:
     """Crossover signals computed incrementally over the final bar table read as a stream."""
     out = run_dir(spark, "stream_signals")
