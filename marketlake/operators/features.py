@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import hour_interval, change, hour_start, ratio
-from marketlake.operators.asof import Right, asof_join, asof_join_many
+from marketlake.operators.asof import Right, asof_join_many
 from marketlake.settings import FEATURES
 
 
@@ -76,22 +76,13 @@ def sentiment_score(messages: DataFrame) -> DataFrame:
 def feature_matrix(bars: DataFrame, sentiment: DataFrame, tvl: DataFrame, funding_z: DataFrame,
                    oi: DataFrame, pair_chain: DataFrame, tolerance_hours: float = 24) -> DataFrame:
     """One row per final bar with its four features, each the latest feature row whose
-    available_at is at or before the bar's and at most `tolerance_hours` older."""
+    available_at is at or before the bar's and at most `tolerance_hours` older. A chain's TVL
+    counts for each of its pairs, so one pass over (pair, day) finds all four."""
     tol = tolerance_hours * 3600
     base = bars.select("pair", "open_time", "available_at", "open", "high", "low", "close", "volume")
-    per_pair = [
-        Right(sentiment.select("pair", F.col("available_at").alias("_sa"), "sentiment_score"), "_sa",
-              ["sentiment_score"]),
-        Right(funding_z.select("pair", F.col("available_at").alias("_fa"), "funding_rate_z"), "_fa",
-              ["funding_rate_z"]),
-        Right(oi.select("pair", F.col("available_at").alias("_oa"), "oi_change"), "_oa", ["oi_change"]),
-    ]
-    out = asof_join_many(base, per_pair, ["pair"], "available_at", tolerance_seconds=tol).drop("_sa", "_fa", "_oa")
-    chains = pair_chain.select("pair", "chain").where(F.col("chain").isNotNull())
-    with_chain = out.join(chains, ["pair"], "left")
-    matched = asof_join(with_chain.where(F.col("chain").isNotNull()),
-                        tvl.select("chain", F.col("available_at").alias("_ta"), "tvl_norm"),
-                        ["chain"], "available_at", "_ta", ["tvl_norm"], tolerance_seconds=tol).drop("_ta")
-    unmatched = with_chain.where(F.col("chain").isNull()).withColumn("tvl_norm", F.lit(None).cast("double"))
-    full = matched.unionByName(unmatched)
-    return full.select("pair", "open_time", "available_at", "open", "high", "low", "close", "volume", *FEATURES)
+    of_pairs = tvl.join(pair_chain.select("pair", "chain"), ["chain"], "inner")
+    known = {"sentiment_score": sentiment, "tvl_norm": of_pairs, "funding_rate_z": funding_z, "oi_change": oi}
+    rights = [Right(df.select("pair", F.col("available_at").alias(f"_{name}_at"), name), f"_{name}_at", [name])
+              for name, df in known.items()]
+    out = asof_join_many(base, rights, ["pair"], "available_at", tolerance_seconds=tol)
+    return out.select("pair", "open_time", "available_at", "open", "high", "low", "close", "volume", *FEATURES)

@@ -75,12 +75,14 @@ def fit_fold(train: DataFrame, features: Sequence[str] = FEATURES, seed: int = 4
     return Pipeline(stages=[assembler, gbt]).fit(_complete(train, features))
 
 
-def walk_forward_scores(splits: DataFrame, features_df: DataFrame, features: Sequence[str] = FEATURES,
-                        seed: int = 42) -> DataFrame:
-    """Per fold, train on its train rows and score its test rows; rows with a null
-    feature are neither trained on nor scored. Returns (pair, date, fold, score)."""
-    rows = splits.join(features_df.select("pair", "open_time", *features), ["pair", "open_time"], "inner")
-    rows = _complete(rows, features).cache()
+def fold_rows(splits: DataFrame, features_df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The folds' rows with their features; rows with a null feature are left out."""
+    return _complete(splits.join(features_df.select("pair", "open_time", *features), ["pair", "open_time"], "inner"), features)
+
+
+def walk_forward_scores(rows: DataFrame, features: Sequence[str] = FEATURES, seed: int = 42) -> DataFrame:
+    """Per fold, train on its train rows and score its test rows. `rows` come from `fold_rows`,
+    best read from a table partitioned by fold and role. Returns (pair, date, fold, score)."""
     folds = sorted(r["fold"] for r in rows.where(F.col("role") == "test").select("fold").distinct().collect())
     parts = []
     for fold in folds:
@@ -92,7 +94,7 @@ def walk_forward_scores(splits: DataFrame, features_df: DataFrame, features: Seq
         parts.append(model.transform(test).select("pair", F.col("open_time").alias("date"), "fold",
                                                   F.col("score").cast("double")))
     if not parts:
-        return splits.sparkSession.createDataFrame([], "pair string, date timestamp, fold int, score double")
+        return rows.sparkSession.createDataFrame([], "pair string, date timestamp, fold int, score double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -3,7 +3,7 @@
 Orders and fills are joined on order_id once (both sides shuffled on it) and every
 per-order figure is aggregated on that same partitioning, so each report costs one
 exchange per side. Valuation and slippage are point-in-time lookups into quotes and
-FX rates, done with the bucketed as-of join.
+FX rates, done with the as-of join by hour, as most orders share one currency and few pairs.
 """
 
 from __future__ import annotations
@@ -78,9 +78,9 @@ def value_orders(orders: DataFrame, quotes: DataFrame, fx: DataFrame) -> DataFra
     o = unique_orders(orders).select("order_id", "pair", "side", "placed_at", "qty") \
         .withColumn("currency", pair_quote("pair"))
     priced = asof_join(o, book_sides(quotes).withColumnRenamed("ts", "quote_ts"), ["pair", "side"],
-                       "placed_at", "quote_ts", ["price"])
+                       "placed_at", "quote_ts", ["price"], bucket="hour")
     rates = fx.groupBy("currency", "ts").agg(F.max("usd_rate").alias("usd_rate")).withColumnRenamed("ts", "fx_ts")
-    valued = asof_join(priced, rates, ["currency"], "placed_at", "fx_ts", ["usd_rate"])
+    valued = asof_join(priced, rates, ["currency"], "placed_at", "fx_ts", ["usd_rate"], bucket="hour")
     return valued.select("order_id", "pair", "side", "placed_at", "qty", "price", "quote_ts", "usd_rate",
                          (F.col("qty") * F.col("price") * F.col("usd_rate")).alias("usd_value"))
 
@@ -93,7 +93,7 @@ def fill_slippage(orders: DataFrame, fills: DataFrame, quotes: DataFrame) -> Dat
     mids = (usable.groupBy("pair", "ts").agg(F.max((F.col("bid") + F.col("ask")) / 2).alias("mid"))
             .withColumnRenamed("ts", "mid_ts"))
     m = asof_join(f.select("fill_id", "order_id", "pair", "side", "placed_at", "fill_price"), mids, ["pair"],
-                  "placed_at", "mid_ts", ["mid"])
+                  "placed_at", "mid_ts", ["mid"], bucket="hour")
     sign = F.when(F.col("side") == "buy", F.lit(1.0)).otherwise(F.lit(-1.0))
     return m.select("fill_id", "order_id", "pair", "side", "fill_price", "mid",
                     (sign * (F.col("fill_price") - F.col("mid")) / F.col("mid") * 10_000).alias("slippage_bps"))

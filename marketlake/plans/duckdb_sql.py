@@ -610,6 +610,47 @@ SELECT order_id, pair, side, placed_at, timeout_at FROM per_order, wm WHERE NOT
 STREAM_SIGNALS = f"""WITH RECURSIVE {FINAL_BARS}, {EMA_CTE}
 SELECT pair, open_time, close, ema_fast, ema_slow, enter_long, exit_long FROM signals"""
 
+BOT_PROFIT_DAILY = f"""WITH {FINAL_BARS},
+f AS (
+  SELECT o.pair, o.side, x.filled_at, x.fill_qty, x.fill_price, coalesce(x.fee, 0) AS fee
+  FROM (SELECT DISTINCT * FROM order_fills) x JOIN (SELECT DISTINCT order_id, pair, side FROM bot_orders) o USING (order_id)
+),
+days AS (
+  SELECT pair, CAST(unnest(generate_series(min(date_trunc('day', filled_at)),
+                                           (SELECT max(date_trunc('day', filled_at)) FROM f), INTERVAL 1 DAY)) AS TIMESTAMPTZ) AS day
+  FROM f GROUP BY pair
+),
+held AS (
+  SELECT d.pair, d.day, d.day + INTERVAL 1 DAY AS day_end, split_part(d.pair, '/', 2) AS currency,
+         count(*) FILTER (WHERE f.filled_at >= d.day) AS fills,
+         sum(CASE f.side WHEN 'buy' THEN fill_qty ELSE -fill_qty END) AS position,
+         sum(CASE f.side WHEN 'buy' THEN -fill_qty ELSE fill_qty END * fill_price - fee) AS cash
+  FROM days d JOIN f ON f.pair = d.pair AND f.filled_at < d.day + INTERVAL 1 DAY GROUP BY ALL
+),
+rates AS (SELECT currency, ts, max(usd_rate) AS usd_rate FROM fx_rates GROUP BY ALL)
+SELECT h.pair, CAST(h.day AS DATE) AS day, h.fills, h.position, h.cash, b.close AS mark,
+       h.cash + h.position * b.close AS profit, (h.cash + h.position * b.close) * r.usd_rate AS profit_usd
+FROM held h ASOF LEFT JOIN final_bars b ON b.pair = h.pair AND h.day_end >= b.available_at
+ASOF LEFT JOIN rates r ON r.currency = h.currency AND h.day_end >= r.ts"""
+
+DASHBOARD_OVERVIEW = f"""WITH {FINAL_BARS}, {PANEL},
+now AS (SELECT max(available_at) AS t FROM final_bars),
+newest AS (SELECT * FROM final_bars QUALIFY row_number() OVER (PARTITION BY pair ORDER BY open_time DESC) = 1),
+volumes AS (SELECT pair, sum(volume) AS v FROM final_bars, now WHERE open_time >= t - INTERVAL 24 HOUR GROUP BY pair),
+tvl AS (SELECT chain, tvl_usd FROM panel, now WHERE source = 'chainstats' AND fetched_at <= t
+        QUALIFY row_number() OVER (PARTITION BY chain ORDER BY fetched_at DESC, payload_id DESC) = 1),
+rate AS (SELECT pair, funding_rate FROM funding, now WHERE ts <= t AND funding_rate IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY pair ORDER BY ts DESC, funding_rate DESC) = 1),
+interest AS (SELECT pair, o.open_interest FROM open_interest o, now WHERE ts <= t AND o.open_interest IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY pair ORDER BY ts DESC, o.open_interest DESC) = 1),
+posts AS (SELECT pair, count(*) AS n, sum(score * weight) / nullif(sum(weight) FILTER (WHERE score IS NOT NULL), 0) AS s
+          FROM messages, now WHERE ts > t - INTERVAL 24 HOUR AND ts <= t AND seen_at <= t GROUP BY pair)
+SELECT n.pair, t AS as_of, n.close, n.close / b.close - 1 AS change_24h, coalesce(v, 0) AS volume_24h, tvl_usd,
+       funding_rate, i.open_interest, coalesce(p.n, 0) AS posts_24h, s AS sentiment_24h
+FROM newest n CROSS JOIN now LEFT JOIN final_bars b ON b.pair = n.pair AND b.open_time = n.open_time - INTERVAL 24 HOUR
+LEFT JOIN volumes ON volumes.pair = n.pair LEFT JOIN pair_chain c ON c.pair = n.pair LEFT JOIN tvl ON tvl.chain = c.chain
+LEFT JOIN rate r ON r.pair = n.pair LEFT JOIN interest i ON i.pair = n.pair LEFT JOIN posts p ON p.pair = n.pair"""
+
 # Every query with a statement; jobs that reread their own written table share the
 # statement of the table they rebuild.
 BY_QUERY = {
@@ -665,4 +706,6 @@ BY_QUERY = {
     "live_default_signals": LIVE_DEFAULT_SIGNALS,
     "stream_sentiment": STREAM_SENTIMENT,
     "stream_unfilled_orders": STREAM_UNFILLED_ORDERS,
+    "bot_profit_daily": BOT_PROFIT_DAILY,
+    "dashboard_overview": DASHBOARD_OVERVIEW,
 }

@@ -9,6 +9,7 @@ from marketlake.operators import model as md
 from marketlake.plans.features import Inputs, build_feature_matrix, read_features, write_features
 from marketlake.session import run_dir
 from marketlake.settings import FEATURES
+from marketlake.sources import store
 
 
 def _features(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -26,7 +27,10 @@ def _scores(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFr
     splits = md.walk_forward_splits(features)
     splits.write.mode("overwrite").parquet(f"{out}/splits")
     splits = spark.read.parquet(f"{out}/splits")
-    md.walk_forward_scores(splits, features).write.mode("overwrite").parquet(f"{out}/scores")
+    rows = md.fold_rows(splits, features)
+    store.write_table(rows, f"{out}/folds", ["fold", "role"])
+    rows = store.read_table(spark, f"{out}/folds", schema=rows.schema).select(*rows.columns)
+    md.walk_forward_scores(rows).write.mode("overwrite").parquet(f"{out}/scores")
     return features, splits, spark.read.parquet(f"{out}/scores")
 
 
