@@ -2,8 +2,11 @@
 
 Markup is stripped into lines, one for each block of text. Lines of menus, forms, notices and the
 like count as empty. The text lengths of `WINDOW` consecutive lines are summed at every line:
-the sums surge where the article begins and dive to zero where it ends. Among the stretches
-between a surge and its dive, the one with the most text is the article.
+the sums surge where a part of the article begins and dive to zero where it ends. All stretches
+between a surge and its dive are the article, since adverts and the like can split it.
+
+An article or main element is a hint: text outside it counts less, links inside it count as text,
+and a short stretch stays with a surge in the same element.
 """
 
 from __future__ import annotations
@@ -18,6 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+#: A sum of so many characters is a surge; on pages with little text, so large a share of the highest sum.
+SURGE, SHARE = 80, 0.2
+#: How many characters outside an article element count as one inside it.
+OUTSIDE = 4
 #: Elements that never hold article text.
 SKIPPED = frozenset("""head title script style noscript template nav header footer aside form button select option textarea label
     menu dialog iframe object embed svg canvas audio video map""".split())
@@ -48,26 +55,25 @@ def _is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
 
 
 class _Lines(HTMLParser):
-    """Collects (text, length without links, in an article element) for each line; gaps are None."""
+    """Collects (text, length without links, number of its article element or 0) for each line; gaps are None."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool] | None] = []
+        self.lines: list[tuple[str, int, int] | None] = []
         self.open: list[tuple[str, bool]] = []  # elements and whether they begin a skipped part
-        self.skipping = self.links = self.articles = 0
+        self.skipping = self.links = self.articles = self.element = 0
         self.parts: list[str] = []
         self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, max(0, len(text) - self.linked), self.articles > 0))
+            self.lines.append((text, max(0, len(text) - self.linked), self.element if self.articles else 0))
         self.parts, self.linked = [], 0
 
     def gap(self) -> None:
         self.end_line()
-        if not self.articles:
-            self.lines.append(None)
+        self.lines.append(None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -88,6 +94,7 @@ class _Lines(HTMLParser):
         if tag in ROOTS and not self.skipping:
             if not self.articles:
                 self.lines += [None] * WINDOW
+                self.element += 1
             self.articles += 1
 
     def _close(self) -> None:
@@ -121,20 +128,29 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(line and line[2] for line in lines):  # the page says where its article is
-        lines = [line if line and line[2] else None for line in lines]
-        lengths = [len(line[0]) if line else 0 for line in lines]
-    else:
-        lengths = [line[1] if line else 0 for line in lines]
-    if not any(lengths):
+    lengths = np.array([(len(line[0]) if line[2] else line[1]) if line else 0 for line in lines], np.int64)
+    filled = np.flatnonzero(lengths)
+    if not len(filled):
         return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # of a line and those after it
+    elements = np.array([line[2] if line else 0 for line in lines])
+    weights = np.where(elements > 0, OUTSIDE, 1) if elements.any() else OUTSIDE
+    sums = np.convolve(lengths * weights, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # of a line and those after it
     edges = np.diff(np.concatenate([[0], sums > 0, [0]]).astype(np.int8))
-    surges, dives = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    total = np.append(0, np.cumsum(lengths))
-    best = int(np.argmax(total[dives] - total[surges]))
-    inside = [k for k in range(surges[best], dives[best]) if lengths[k]]
-    return " ".join(line[0] for line in lines[inside[0]:inside[-1] + 1] if line)
+    starts, dives = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    surges = np.maximum.reduceat(sums, starts) >= min(SURGE * OUTSIDE, SHARE * sums.max())
+    sizes, first = np.add.reduceat(lengths, starts), filled[np.searchsorted(filled, starts)]
+    element = elements[first]
+    out: list[tuple[str, int, int] | None] = []
+    last = None
+    for k in np.flatnonzero(surges | (element > 0) & np.isin(element, element[surges])):
+        if last is not None and element[last] == element[k]:
+            between = [line for line in lines[dives[last]:first[k]] if line]
+            # A few links or words between two parts belong to them; a longer list is a menu.
+            if sum(len(line[0]) for line in between) < min(sizes[last], sizes[k]):
+                out += between
+        out += lines[first[k]:dives[k]]
+        last = k
+    return " ".join(line[0] for line in out if line)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

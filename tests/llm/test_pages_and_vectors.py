@@ -22,6 +22,23 @@ def test_article_without_its_element():
     assert main_text(page) == text + "End."
 
 
+def test_article_in_several_parts():
+    one, two = "The first part of the article goes on for a while. " * 4, "The second part is shorter, but it belongs to the article too, as anyone can see."
+    skipped = "<div class=ad>Buy!</div><div class=share>Share</div><div class=newsletter>Sign up</div>"
+    links = "".join(f"<li><a href={k}>Source {k}</a></li>" for k in range(3))
+    whole = one + two
+    assert main_text(f"<p>{one}</p>{skipped}<p>{two}</p>") == whole
+    assert main_text(f"<article><p>{one}</p>{skipped}<p>{two}</p>{skipped}<p>End.</p></article>") == whole + " End."
+    assert main_text(f"<article><p>{one}</p></article><p>Read on</p><article><p>{two}</p></article>") == whole
+    assert main_text(f"<p>{one}</p><ul>{links}</ul><p>{two}</p>") == f"{one}Source 0 Source 1 Source 2 {two}"
+
+
+def test_article_element_is_only_a_hint():
+    text = "The article stands beside the element that should hold it. " * 8
+    assert main_text(f"<article><p>Teaser</p></article><div><p>{text}</p></div>") == text.strip()
+    assert main_text(f"<div>Some words about this site</div><article><p>{text}</p></article>") == text.strip()
+
+
 def test_odd_pages(spark):
     assert [main_text(t) for t in (None, "", "plain", "<p", "&lt;", "<nav>x", "<article>cut o")] == ["", "", "plain", "<p", "<", "", "cut o"]
     pages = spark.createDataFrame([(1, None, "own"), (1, "<p>a", "own"), (2, "<p>" + "b " * 50000, "own")], "page_id long, html string, text string")
