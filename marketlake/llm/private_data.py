@@ -6,8 +6,8 @@ and identifiers form a graph. In each round, a pattern's confidence is the share
 occurrences that trusted identifiers follow, and an identifier that no format knows is trusted as
 much as the best pattern before it. Identifiers after confident patterns are reported too.
 
-Everything is built from DataFrame functions. Only texts with a digit or an at sign are looked at
-closely, and the graph holds their identifiers only.
+Everything is built from DataFrame functions. Only texts with a digit or an at sign are searched for
+identifiers, and the graph holds these only; how often a pattern occurs is counted in all texts.
 """
 
 from __future__ import annotations
@@ -76,26 +76,27 @@ def _word_before(text: Column, start: Column) -> Column:
 
 
 def _identifiers(texts: DataFrame) -> DataFrame:
-    """(row, spans, start, stop, value, kind, pattern) for each known or other identifier."""
-    rows = stage(texts.select("row", "text", known_formats(F.col("text")).alias("spans")), "private_data")
+    """(row, copies, start, place, kind, stop, value, pattern) for each known or other identifier."""
+    rows = stage(texts.select("row", "copies", "text", known_formats(F.col("text")).alias("spans")), "private_data")
 
     def apart(m: Column) -> Column:
         return ~F.exists("spans", lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"]))
     other = F.transform(F.filter(matches(F.col("text"), OTHER), apart), lambda m: F.struct(
         m["start"].alias("start"), F.lit(len(FORMATS)).alias("place"), F.lit(None).cast("string").alias("kind"),
         m["stop"].alias("stop"), m["value"].alias("value")))
-    each = rows.select("row", "text", F.explode(F.concat("spans", other)).alias("x"))
-    return stage(each.select("row", "x.*", _word_before(F.col("text"), F.col("x.start")).alias("pattern")), "private_data")
+    each = rows.select("row", "copies", "text", F.explode(F.concat("spans", other)).alias("x"))
+    return stage(each.select("row", "copies", "x.*", _word_before(F.col("text"), F.col("x.start")).alias("pattern")), "private_data")
 
 
-def _discovered(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """Identifiers without a known format that follow a confident pattern, with the pattern's kind."""
+def _discovered(docs: DataFrame, text_col: str, found: DataFrame) -> DataFrame:
+    """Identifiers without a known format that follow a confident pattern, with the pattern's kind.
+    Occurrences are counted in all rows of `docs`, so copies of a text count each time."""
     seeds = found.where("kind is not null and pattern != ''").groupBy("pattern").agg(
         F.count_distinct("value").alias("support"), F.mode("kind").alias("guess"))
     patterns = stage(seeds.where(F.col("support") >= SUPPORT), "private_data")
-    words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern"))
-    seen = join_checked(words, patterns.select("pattern"), "pattern", "inner", 64).groupBy("pattern").agg(F.count("*").alias("seen"))
-    edges = found.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max(F.col("kind").isNotNull()).alias("known"))
+    words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("seen"))
+    seen = join_checked(words, patterns.select("pattern"), "pattern", "left_semi", 64)
+    edges = found.groupBy("pattern", "value").agg(F.sum("copies").alias("n"), F.max(F.col("kind").isNotNull()).alias("known"))
     edges = stage(edges.join(patterns, "pattern").join(seen, "pattern", "left"), "private_data")
     trust = edges.groupBy("value").agg(F.max(F.col("known").cast("double")).alias("trust"))
     for _ in range(ROUNDS):
@@ -128,9 +129,9 @@ def find_private_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     equal spans, and an empty table gives an empty one."""
     kept = [c for c in docs.columns if c not in ("base_spans", "spans")]
     texts = docs.where(F.col(text_col).rlike("[0-9@]")).select(F.xxhash64(text_col).alias("row"), F.col(text_col).alias("text"))
-    texts = texts.dropDuplicates(["row"])
+    texts = texts.groupBy("row").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     found = _identifiers(texts)
-    new = _discovered(texts, found)
+    new = _discovered(docs, text_col, found)
     everything = found.where("kind is not null").select("row", "start", "place", "kind", "stop", "value").unionByName(new)
     span = F.struct("start", "place", "kind", "stop", "value")
     spans = stage(everything.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found")), "private_data")

@@ -166,3 +166,13 @@ def test_context_gives_away_unknown_identifiers(spark):
     assert safe[10] == texts[10] and safe[11] == texts[11]
     assert private_data.find_private_data(odd_documents(spark)).count() == odd_documents(spark).count()
     assert private_data.find_private_data(empty_documents(spark)).count() == 0
+
+
+def test_words_that_are_common_elsewhere_give_nothing_away(spark):
+    # Made-up numbers. Most texts with the word before them hold no digit.
+    texts = [f"call +1 (555) 010-00{k}{k} now" for k in range(10, 15)] + ["call 5550109999 now"] + [f"we call it {w}" for w in "abcdefghij"]
+    rows = private_data.find_private_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["text"]: len(r["spans"]) for r in rows} == {t: int("+" in t) for t in texts}
+    # Copies of a text count on both sides of the share.
+    rows = private_data.find_private_data(spark.createDataFrame([(t,) for t in texts[:6] * 9], "text string")).collect()
+    assert all(len(r["spans"]) == 1 for r in rows)
