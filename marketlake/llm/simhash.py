@@ -150,6 +150,20 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     return keys(probe, "a").join(keys(index, "b"), ["g", "value"]).where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
+def _rooted(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> DataFrame:
+    """The rows of `near_duplicates` with `root`, the smallest fingerprint of the component. Unlike
+    the smallest id, which unrelated texts can share, it belongs to one component only."""
+    marked = stage(docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                               fingerprints(F.col(text_col), shingle).alias("fingerprint")), "simhash")
+    classes = stage(marked.groupBy("fingerprint").agg(F.min("id").alias("first")), "simhash")
+    roots = connected_components(close_pairs(classes, distance), "a", "b")
+    rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
+    return marked.join(rooted.join(smallest, "root").select("fingerprint", "component", "root"), "fingerprint").select(
+        "id", "text_hash", "fingerprint", "component", "root")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     distance: int = 3) -> DataFrame:
     """One row per input row: `id`, `text_hash` (XXH64 of the text), `fingerprint` (signed long) and
@@ -159,23 +173,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated results. Rows with a null id get the component of their fingerprint, which is null
     if no row that it links with has an id. Other columns are ignored; an empty table gives an
     empty one."""
-    marked = stage(docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
-                               fingerprints(F.col(text_col), shingle).alias("fingerprint")), "simhash")
-    classes = stage(marked.groupBy("fingerprint").agg(F.min("id").alias("first")), "simhash")
-    roots = connected_components(close_pairs(classes, distance), "a", "b")
-    rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    return marked.join(rooted.join(smallest, "root").select("fingerprint", "component"), "fingerprint").select(
-        "id", "text_hash", "fingerprint", "component")
+    return _rooted(docs, id_col, text_col, shingle, distance).drop("root")
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
     """The rows of `docs` without near-duplicates: of each component, the one with the smallest id.
     Of rows that repeat it, one stays. Rows without an id go if any row that they link with has one."""
-    found = stage(near_duplicates(docs, id_col, text_col, shingle, distance), "simhash")
-    group = [F.coalesce("component", "fingerprint").alias("group"), F.col("component").isNull().alias("nameless")]
-    kept = found.groupBy(*group).agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")).alias("row"))
+    found = stage(_rooted(docs, id_col, text_col, shingle, distance), "simhash")
+    kept = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")).alias("row"))
     # Hashes of (id, text), since the caller's columns may have any name.
     kept = stage(kept.select(F.xxhash64("row.id", "row.text_hash").alias("kept_row")), "simhash")
     key = F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(text_col))

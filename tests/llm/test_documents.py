@@ -59,7 +59,9 @@ def test_near_duplicate_documents_keep_one(spark):
     assert group[0] == group[1] == group[2] == 0  # no words
     kept = simhash.keep_one(docs)
     assert kept.columns == docs.columns
-    ids = [r["doc_id"] for r in kept.collect()]
+    rows = kept.collect()
+    assert {r["text"] for r in rows if r["doc_id"] == 4} == {ODD_TEXTS[4], "another text of id four"}  # unrelated texts
+    ids = [r["doc_id"] for r in rows]
     assert 40 in ids and not {50, 60, 1, 2} & set(ids) and ids.count(3) == 1
     assert simhash.keep_one(empty_documents(spark)).count() == 0
 
