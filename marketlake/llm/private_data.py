@@ -1,10 +1,11 @@
 """Personal data in texts: known formats, and identifiers that their context gives away.
 
 Regular expressions find e-mail addresses, IP addresses, card numbers and phone numbers. These
-seed a bootstrapped extraction: the word before an identifier is its lexical pattern, and patterns
-and identifiers form a graph. In each round, a pattern's confidence is the share of its
-occurrences that trusted identifiers follow, and an identifier that no format knows is trusted as
-much as the best pattern before it. Identifiers after confident patterns are reported too.
+seed a bootstrapped extraction: the words before and after an identifier are its lexical patterns,
+and patterns and identifiers form a graph. In each round, the identifiers trusted so far give new
+patterns, a pattern's confidence is the share of its occurrences that stand beside trusted
+identifiers, and an identifier that no format knows is trusted as much as the best pattern beside
+it. Identifiers beside confident patterns are reported too.
 
 Everything is built from DataFrame functions. Only texts with a digit or an at sign are searched for
 identifiers, and the graph holds these only; how often a pattern occurs is counted in all texts.
@@ -28,7 +29,7 @@ FORMATS = {
 DIGITS = 5
 _IN_RUN = "A-Za-z0-9@._%+-"
 OTHER = rf"(?<![{_IN_RUN}])(?:[A-Za-z@._%+-]*+[0-9]){{{DIGITS}}}[{_IN_RUN}]*+"
-#: Different known identifiers that a pattern needs, its least confidence, and the rounds.
+#: Different trusted identifiers that a pattern needs, its least confidence, and the rounds.
 SUPPORT, CONFIDENCE, ROUNDS = 3, 0.5, 3
 
 
@@ -72,11 +73,16 @@ def known_formats(text: Column) -> Column:
 
 def _word_before(text: Column, start: Column) -> Column:
     low = F.greatest(start - 40, F.lit(0))
-    return F.lower(F.regexp_extract(F.substr(text, low + 1, start - low), r"(\S+)\s*$", 1))
+    # Brackets and the like are no words of their own.
+    return F.lower(F.regexp_extract(F.substr(text, low + 1, start - low), r"(\S*[\p{L}\p{N}]\S*)[^\p{L}\p{N}]*$", 1))
+
+
+def _word_after(text: Column, stop: Column) -> Column:
+    return F.lower(F.regexp_extract(F.substr(text, stop + 1, F.lit(60)), r"^\S{0,20}\s{1,9}(\S{1,30})(?!\S)", 1))
 
 
 def _identifiers(texts: DataFrame) -> DataFrame:
-    """(row, copies, start, place, kind, stop, value, pattern) for each known or other identifier."""
+    """(row, copies, start, place, kind, stop, value, before, after) for each known or other identifier."""
     rows = stage(texts.select("row", "copies", "text", known_formats(F.col("text")).alias("spans")), "private_data")
 
     def apart(m: Column) -> Column:
@@ -85,28 +91,37 @@ def _identifiers(texts: DataFrame) -> DataFrame:
         m["start"].alias("start"), F.lit(len(FORMATS)).alias("place"), F.lit(None).cast("string").alias("kind"),
         m["stop"].alias("stop"), m["value"].alias("value")))
     each = rows.select("row", "copies", "text", F.explode(F.concat("spans", other)).alias("x"))
-    return stage(each.select("row", "copies", "x.*", _word_before(F.col("text"), F.col("x.start")).alias("pattern")), "private_data")
+    return stage(each.select("row", "copies", "x.*", _word_before(F.col("text"), F.col("x.start")).alias("before"),
+                             _word_after(F.col("text"), F.col("x.stop")).alias("after")), "private_data")
 
 
 def _discovered(docs: DataFrame, text_col: str, found: DataFrame) -> DataFrame:
-    """Identifiers without a known format that follow a confident pattern, with the pattern's kind.
+    """Identifiers without a known format beside a confident pattern, with the kind that it stands for.
     Occurrences are counted in all rows of `docs`, so copies of a text count each time."""
-    seeds = found.where("kind is not null and pattern != ''").groupBy("pattern").agg(
-        F.count_distinct("value").alias("support"), F.mode("kind").alias("guess"))
-    patterns = stage(seeds.where(F.col("support") >= SUPPORT), "private_data")
-    words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("seen"))
-    seen = join_checked(words, patterns.select("pattern"), "pattern", "left_semi", 64)
-    edges = found.groupBy("pattern", "value").agg(F.sum("copies").alias("n"), F.max(F.col("kind").isNotNull()).alias("known"))
-    edges = stage(edges.join(patterns, "pattern").join(seen, "pattern", "left"), "private_data")
-    trust = edges.groupBy("value").agg(F.max(F.col("known").cast("double")).alias("trust"))
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("word")) for side in ("before", "after")))
+    each = found.withColumn("pattern", F.explode(sides)).where("pattern.word != ''")
+    edges = each.groupBy("pattern", "value").agg(F.sum("copies").alias("n"), F.max("kind").alias("known"))
+    # Whatever the rounds come to trust, no other pattern can get enough support.
+    patterns = stage(edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("n").alias("near")).where(
+        F.col("values") >= SUPPORT).select("pattern", "pattern.word", "near"), "private_data")
+    words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("word")).groupBy("word").agg(F.count("*").alias("seen"))
+    seen = join_checked(words, patterns.select("word"), "word", "left_semi", 64)
+    patterns = patterns.join(seen, "word", "left").select("pattern", F.greatest("near", "seen").alias("occurrences"))
+    edges = stage(edges.join(patterns, "pattern"), "private_data")
+    certain = F.max(F.col("known").isNotNull().cast("double"))
+    trust = edges.groupBy("value").agg(F.max("known").alias("kind"), certain.alias("trust"))
     for _ in range(ROUNDS):
-        scores = edges.join(trust, "value").groupBy("pattern", "guess").agg(
-            (F.sum(F.col("n") * F.col("trust")) / F.greatest(F.sum("n"), F.coalesce(F.max("seen"), F.lit(0)))).alias("confidence"))
-        scores = stage(scores, "private_data")
-        trust = edges.join(scores.select("pattern", "confidence"), "pattern").groupBy("value").agg(
-            F.greatest(F.max(F.col("known").cast("double")), F.max("confidence")).alias("trust"))
-    good = scores.where(F.col("confidence") >= CONFIDENCE).select("pattern", "guess")
-    return found.where("kind is null").join(good, "pattern").select("row", "start", "place", F.col("guess").alias("kind"), "stop", "value")
+        trusted = F.col("trust") >= CONFIDENCE
+        scores = edges.join(trust, "value").groupBy("pattern").agg(
+            F.count_if(trusted).alias("support"), F.mode(F.when(trusted, F.col("kind"))).alias("guess"),
+            (F.sum(F.col("n") * F.col("trust")) / F.max("occurrences")).alias("confidence"))
+        scores = stage(scores.where(F.col("support") >= SUPPORT).select("pattern", F.struct("confidence", "guess").alias("score")), "private_data")
+        trust = edges.join(scores, "pattern", "left").groupBy("value").agg(
+            F.coalesce(F.max("known"), F.max("score")["guess"]).alias("kind"),
+            F.greatest(certain, F.max("score")["confidence"]).alias("trust"))
+    good = scores.where(F.col("score.confidence") >= CONFIDENCE)
+    new = each.where("kind is null").join(good, "pattern").groupBy("row", "start", "place", "stop", "value").agg(F.max("score").alias("score"))
+    return new.select("row", "start", "place", F.col("score.guess").alias("kind"), "stop", "value")
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -170,9 +170,20 @@ def test_context_gives_away_unknown_identifiers(spark):
     assert private_data.find_private_data(empty_documents(spark)).count() == 0
 
 
+def test_found_identifiers_lead_to_further_ones(spark):
+    # Made-up numbers. "rueckruf" and "anrufen" never stand beside a known format.
+    texts = [f"phone: +1 (555) 010-00{k}{k} w{k}" for k in range(10, 19)]
+    texts += [f"phone: 555010{k}{k} v{k}" for k in range(10, 14)] + [f"rueckruf 555010{k}{k} u{k}" for k in range(10, 14)]
+    texts += [f"t{k} 555010{k}{k} anrufen" for k in range(10, 14)]
+    texts += ["rueckruf 5550109999 heute", "bitte (5550108888) anrufen", "part 5550107777 is sold out"]
+    rows = private_data.find_private_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    kinds = {r["text"]: [s["kind"] for s in r["spans"]] for r in rows}
+    assert kinds == {t: [] if t.startswith("part") else ["phone"] for t in texts}
+
+
 def test_words_that_are_common_elsewhere_give_nothing_away(spark):
-    # Made-up numbers. Most texts with the word before them hold no digit.
-    texts = [f"call +1 (555) 010-00{k}{k} now" for k in range(10, 15)] + ["call 5550109999 now"] + [f"we call it {w}" for w in "abcdefghij"]
+    # Made-up numbers. Most texts with the words beside them hold no digit.
+    texts = [f"call +1 (555) 010-00{k}{k} now" for k in range(10, 15)] + ["call 5550109999 now"] + [f"we call it {w} now" for w in "abcdefghij"]
     rows = private_data.find_private_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r["text"]: len(r["spans"]) for r in rows} == {t: int("+" in t) for t in texts}
     # Copies of a text count on both sides of the share.
