@@ -25,7 +25,7 @@ from marketlake.llm.workers import keep
 ORDER = 3
 #: Distinct bytes that the trees tell apart; the rarest share one symbol.
 SYMBOLS = 48
-#: Most training texts of a language, chosen by a hash of their text.
+#: Most different training texts of a language, chosen by a hash of their text.
 SAMPLE = 1000
 UNKNOWN = "und"
 
@@ -62,13 +62,15 @@ def _cells(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", sample: int = SAMPLE) -> LanguageModel:
-    """Learn from at most `sample` texts of each label; rows without text or label are left out."""
+    """Learn from at most `sample` different texts of each label; rows without text or label are left out."""
     rows = docs.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")).where(
         "label is not null and text is not null")
-    # Hashes below a limit for each label leave little more than the sample to be ranked.
-    limits = [(F.lit(r["label"]), F.lit(int(min(1.0, 1.3 * sample / r["count"]) * (1 << 32)))) for r in rows.groupBy("label").count().collect()]
+    rows = rows.withColumn("rank", F.xxhash64("text"))
+    # Hashes below a limit for each label leave little more than the sample to be ranked. Copies count once.
+    counts = rows.select("label", "rank").distinct().groupBy("label").count().collect()
+    limits = [(F.lit(r["label"]), F.lit(int(min(1.0, 1.3 * sample / r["count"]) * (1 << 32)))) for r in counts]
     limit = F.create_map(*(x for pair in limits for x in pair))[F.col("label")] if limits else F.lit(0)
-    rows = rows.withColumn("rank", F.xxhash64("text")).where(F.pmod("rank", F.lit(1 << 32)) < limit)
+    rows = rows.where(F.pmod("rank", F.lit(1 << 32)) < limit).dropDuplicates(["label", "rank"])
     chosen = rows.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("rank"))).where(
         F.col("rank") <= sample).select("label", _letters(F.col("text")).alias("text"))
     texts = chosen.groupBy("label", F.spark_partition_id().alias("part"), F.pmod(F.xxhash64("text"), F.lit(64)).alias("slice")).agg(

@@ -124,6 +124,16 @@ def test_language_of_odd_documents(spark):
     assert language.identify(empty_documents(spark), model).count() == 0
 
 
+def test_copies_do_not_crowd_out_other_training_texts(spark):
+    texts = [f"{a}{b}{a} " * 3 for a in "abcdefgh" for b in "ijklmnop"]
+    for often in (texts[0], texts[1]):
+        docs = spark.createDataFrame([(t, "x") for t in [*texts, *[often] * 500]], "text string, lang string")
+        model = language.train(docs, sample=len(texts))
+        alone = language.train(docs.distinct(), sample=len(texts))
+        assert sorted(zip(np.frombuffer(model.cells, np.int64), np.frombuffer(model.n, np.int64))) == sorted(
+            zip(np.frombuffer(alone.cells, np.int64), np.frombuffer(alone.n, np.int64)))
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
