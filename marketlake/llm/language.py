@@ -23,8 +23,6 @@ from marketlake.llm.words import slices
 from marketlake.llm.workers import keep
 
 ORDER = 3
-#: Distinct bytes that the trees tell apart; the rarest share one symbol.
-SYMBOLS = 48
 #: Most different training texts of a language, chosen by a hash of their text.
 SAMPLE = 1000
 UNKNOWN = "und"
@@ -35,7 +33,6 @@ class LanguageModel:
     """Sparse counts of (language, context, byte): cells[k] of languages[owner[k]] was seen n[k] times."""
 
     languages: tuple[str, ...]
-    symbol_of: bytes
     owner: bytes
     cells: bytes
     n: bytes
@@ -45,17 +42,13 @@ def _letters(text: Column) -> Column:
     return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "), F.lit(" "))
 
 
-def _symbols(texts: pa.Array, symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of the bytes of some texts, and where each text ends."""
-    data = [t.as_py().encode() for t in texts]
-    return symbol_of[np.frombuffer(b"".join(data), np.uint8)], np.cumsum([len(d) for d in data])
-
-
-def _cells(symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every byte with a full context: context and byte as one number, and its text."""
+    data = [t.as_py().encode() for t in texts]
+    symbols, ends = np.frombuffer(b"".join(data), np.uint8), np.cumsum([len(d) for d in data])
     cell = np.zeros(max(0, len(symbols) - ORDER), np.int64)
     for k in range(ORDER + 1):
-        cell = cell * SYMBOLS + symbols[k:k + len(cell)]
+        cell = cell << 8 | symbols[k:k + len(cell)]
     text = np.searchsorted(ends, np.arange(len(symbols)), side="right")
     inside = text[ORDER:] == text[:len(cell)]
     return cell[inside], text[ORDER:][inside]
@@ -76,48 +69,66 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang", samp
     texts = chosen.groupBy("label", F.spark_partition_id().alias("part"), F.pmod(F.xxhash64("text"), F.lit(64)).alias("slice")).agg(
         F.concat_ws("", F.collect_list("text")).alias("text")).select("label", "text")
 
-    def count(width: int, symbol_of: np.ndarray):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for k in range(len(batch)):
-                    symbols, ends = _symbols(batch.column(1).slice(k, 1), symbol_of)
-                    cells, n = np.unique(symbols if width == 1 else _cells(symbols, ends)[0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[k].as_py()] * len(n), pa.string()),
-                                                      pa.array(cells.astype(np.int64)), pa.array(n)], names=["label", "cell", "n"])
-        return texts.mapInArrow(run, "label string, cell long, n long")
-
-    seen = np.zeros(256, np.int64)
-    for cell, n in count(1, np.arange(256)).groupBy("cell").agg(F.sum("n")).collect():
-        seen[cell] = n
-    order = np.lexsort((np.arange(256), -seen))
-    symbol_of = np.full(256, SYMBOLS - 1, np.uint8)
-    symbol_of[order[:SYMBOLS - 1]] = np.arange(SYMBOLS - 1)
-    counted = count(ORDER + 1, symbol_of).groupBy("label", "cell").agg(F.sum("n").alias("n")).toPandas()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                cells, n = np.unique(_cells(batch.column(1).slice(k, 1))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[k].as_py()] * len(n), pa.string()),
+                                                  pa.array(cells), pa.array(n)], names=["label", "cell", "n"])
+
+    counted = texts.mapInArrow(count, "label string, cell long, n long").groupBy("label", "cell").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(counted["label"].unique()))
     owner = counted["label"].map({label: k for k, label in enumerate(languages)})
-    return LanguageModel(languages, symbol_of.tobytes(), owner.to_numpy(np.int32).tobytes(),
-                         counted["cell"].to_numpy(np.int64).tobytes(), counted["n"].to_numpy(np.int64).tobytes())
+    return LanguageModel(languages, owner.to_numpy(np.int32).tobytes(), counted["cell"].to_numpy(np.int64).tobytes(),
+                         counted["n"].to_numpy(np.int64).tobytes())
 
 
-def code_lengths(model: LanguageModel) -> np.ndarray:
-    """Bits that each language spends on each byte after each context."""
-    owner, cells, n = (np.frombuffer(x, t) for x, t in ((model.owner, np.int32), (model.cells, np.int64), (model.n, np.int64)))
-    out = np.empty((len(model.languages), SYMBOLS ** (ORDER + 1)), np.float32)
-    for k in range(len(model.languages)):
-        own = owner == k
-        full = np.bincount(cells[own], n[own], SYMBOLS ** (ORDER + 1)).astype(np.float32)
-        shorter = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-        for order in range(ORDER + 1):
-            counts = full.reshape(-1, SYMBOLS ** order, SYMBOLS).sum(0)
-            total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-            seen = np.maximum(total + kinds, 1).astype(np.float32)
-            escape = np.where(total > 0, kinds / seen, 1).astype(np.float32)
-            below = np.tile(shorter, (len(counts) // len(shorter), 1))
-            shorter = np.where(counts > 0, counts / seen, escape * below).astype(np.float32)
-        out[k] = -np.log2(shorter.ravel())
+#: For each order: sorted cells that any language has seen with each language's bits for them, and
+#: sorted contexts with each language's bits for escaping from them.
+Tables = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of some numbers in a sorted list, and whether they are there."""
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
+
+
+def code_lengths(tables: Tables, cells: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """Bits that each language spends on each text, whose bytes are given by `_cells`."""
+    if not tables:
+        return 8.0 * np.bincount(text, minlength=texts)[None]
+    known, bits, contexts, escapes = tables[-1]
+    at, hit = _find(known, cells)
+    out = np.stack([np.bincount(text[hit], row[at[hit]], texts) for row in bits])
+    if not hit.all():  # no language has seen these bytes here
+        cells, text = cells[~hit], text[~hit]
+        at, hit = _find(contexts, cells >> 8)
+        out = out + np.stack([np.bincount(text[hit], row[at[hit]], texts) for row in escapes])
+        out = out + code_lengths(tables[:-1], cells & (1 << 8 * (len(tables) - 1)) - 1, text, texts)
     return out
 
 
+def code_tables(model: LanguageModel) -> Tables:
+    """The context trees of all languages, from the empty context to the longest."""
+    owner, cells, n = (np.frombuffer(x, t) for x, t in ((model.owner, np.int32), (model.cells, np.int64), (model.n, np.int64)))
+    tables: Tables = []
+    for order in range(ORDER + 1):
+        known, place = np.unique(cells & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+        contexts, context = np.unique(known >> 8, return_inverse=True)
+        below = np.broadcast_to(code_lengths(tables, known & (1 << 8 * order) - 1, np.arange(len(known)), len(known)),
+                                (len(model.languages), len(known)))
+        bits, escapes = [], []
+        for k in range(len(model.languages)):
+            counts = np.bincount(place[owner == k], n[owner == k], len(known))
+            kinds = np.bincount(context, counts > 0, len(contexts))
+            seen = np.bincount(context, counts, len(contexts)) + kinds
+            escapes.append(np.log2(np.where(seen > 0, seen, 1) / np.where(seen > 0, kinds, 1)))
+            bits.append(np.where(counts > 0, np.log2(np.maximum(seen[context], 1) / np.maximum(counts, 1)), escapes[k][context] + below[k]))
+        tables.append((known, np.array(bits, np.float32), contexts, np.array(escapes, np.float32)))
+    return tables
+
+
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """All columns of `docs` with `lang_pred` and `score`, which replace columns of these names.
 
@@ -125,12 +136,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     likely. Null texts, texts without a letter and all texts of a model without languages are `und` with score 0."""
     @F.arrow_udf("struct<best: int, score: double>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bits, symbol_of = keep(model, lambda: code_lengths(model)), np.frombuffer(model.symbol_of, np.uint8)
+        tables = keep(model, lambda: code_tables(model))
         for texts in batches:
             best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
             for a, b in slices(texts, 1 << 18):
-                cells, text = _cells(*_symbols(texts.slice(a, b - a), symbol_of))
-                spent = np.stack([np.bincount(text, row[cells], b - a) for row in bits], 1)
+                spent = code_lengths(tables, *_cells(texts.slice(a, b - a)), b - a).T
                 best.append(spent.argmin(1))
                 score.append(1 / np.exp2(np.maximum(spent.min(1, keepdims=True) - spent, -1000)).sum(1))
             yield pa.StructArray.from_arrays([pa.array(np.concatenate(best).astype(np.int32)), pa.array(np.concatenate(score))],

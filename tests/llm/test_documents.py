@@ -124,6 +124,20 @@ def test_language_of_odd_documents(spark):
     assert language.identify(empty_documents(spark), model).count() == 0
 
 
+def test_languages_of_several_scripts(spark):
+    # Made-up languages: each pair shares a script and differs only in the order of two letters.
+    scripts = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω", "אבגדהוזחטיכלמנסעפצקרשת"]
+    rows = []
+    for k, letters in enumerate(scripts):
+        pairs = [letters[j:j + 2] for j in range(0, len(letters) - 1, 2)]
+        for j, pair in enumerate(pairs):
+            often = 1 + 200 // (k * k * k + 1) // (j + 1)  # the last scripts are rare
+            rows += [(f"{pair} " * often, f"{k} up"), (f"{pair[::-1]} " * often, f"{k} down")]
+    known = spark.createDataFrame(rows, "text string, lang string")
+    found = language.identify(known, language.train(known)).collect()
+    assert [r for r in found if r["lang"] != r["lang_pred"]] == []
+
+
 def test_copies_do_not_crowd_out_other_training_texts(spark):
     texts = [f"{a}{b}{a} " * 3 for a in "abcdefgh" for b in "ijklmnop"]
     for often in (texts[0], texts[1]):
