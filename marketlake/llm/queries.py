@@ -5,15 +5,20 @@ ids with counts, spans and digests instead of whole texts."""
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, hash_forest, html_text, language, near_vectors, packing, private_data, repeats, simhash, token_store
+from marketlake.llm import (bpe, hash_forest, html_text, language, manifest, mixing, near_vectors, packing, private_data, repeats, simhash,
+                            token_store, whitening)
+from marketlake.llm.storage import join_checked, stage
 from marketlake.session import run_dir
 
 END_OF_DOCUMENT = 2
 END_OF_PACKED_DOCUMENT = 1
+#: The mix of sources: their weights in turn, its size compared with all documents, and the most uses of a word.
+MIX_WEIGHTS, MIX_SHARE, MIX_USES = (5, 2, 1), Fraction(3, 2), 2
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -100,5 +105,46 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, a row for each."""
+    found = whitening.whiten(read(spark, root, "embeddings"), components=16)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c")
+    return found.select("*", each).select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), "n", "deviation",
+                                          "c.whitened", "c.explained", "identity_error")
+
+
+def proven_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest of all documents by source, with a digest of each one's proof. For every second
+    document, picked by its id, the proof is tried on a text that lost its line breaks."""
+    docs = read(spark, root, "documents")
+
+    def digest(text: Column) -> Column:
+        return manifest.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    picked = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
+                         F.when(picked, digest(F.translate("text", "\n", ""))).alias("tampered"))
+    path = run_dir(spark, "manifest")
+    manifest.write_manifest(leaves, path, "source", "doc_id", "leaf")
+    folded = manifest.root_of(F.coalesce("carried.tampered", "digest"), F.col("path"))
+    found = manifest.proofs(spark, path).select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all sources takes of each document."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    docs = stage(read(spark, root, "documents").select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")), "mixing")
+    sizes = dict(docs.groupBy("source").agg(F.sum("size")).collect())
+    ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: MIX_WEIGHTS[k % len(MIX_WEIGHTS)] for k, s in enumerate(ordered)}
+    targets = mixing.share_out(MIX_SHARE * sum(sizes.values()), sizes, weights, MIX_USES)
+    taken = mixing.mix(docs, F.array("source"), F.col("size"), {s: round(t) for s, t in targets.items()}, MIX_USES)
+    facts = spark.createDataFrame([([s], sizes[s], float(targets[s])) for s in sizes], "sources array<string>, source_size long, target double")
+    return join_checked(taken, stage(facts, "mixing"), "sources", "inner", 256).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
 def _tokens(ids: str) -> Column:
     return (F.octet_length(ids) / 4).cast("long")

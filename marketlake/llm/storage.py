@@ -21,7 +21,7 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_checked(left: DataFrame, right: DataFrame, on: str, how: str, row_bytes: Column | int,
+def join_checked(left: DataFrame, right: DataFrame, on: str | list[str], how: str, row_bytes: Column | int,
                  limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Join with `right` broadcast if its rows, added up first, take at most `limit` bytes; a larger
     side is joined by a shuffle. `row_bytes` is a row's size. `right` should be staged."""
