@@ -146,7 +146,7 @@ def test_full_sources_leave_their_words_to_others():
 
 def test_mix_meets_quotas_and_repeats_itself(spark):
     pick = random.Random(2)
-    rows = [(k, pick.choice([["a"], ["b"], ["a", "b"], [None], ["b", None], ["unused"], []]), pick.choice([0, 3, 50, 400])) for k in range(4000)]
+    rows = [(k, pick.choice([["a"], ["b"], ["a", "b"], [None], ["b", None], ["unused"], []]), pick.choice([0, pick.randint(1, 400)])) for k in range(4000)]
     rows += [(5000, ["a"], None), (None, ["b"], 10), (1, rows[1][1], rows[1][2])]
     docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, tags array<string>, words int, copies string")
     quotas = {"a": 200_000, "b": 150_000, None: 90_000}
