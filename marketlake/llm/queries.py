@@ -106,10 +106,12 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """The first 16 whitened components of every embedding, a row for each."""
+    """The first 16 whitened components of every embedding, a row for each. A deviation that a
+    long can't hold, as in tables of very many vectors, is null."""
     found = whitening.whiten(read(spark, root, "embeddings"), components=16)
     each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c")
-    return found.select("*", each).select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), "n", "deviation",
+    return found.select("*", each).select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), "n",
+                                          F.col("deviation").try_cast("long").alias("deviation"),
                                           "c.whitened", "c.explained", "identity_error")
 
 

@@ -6,6 +6,7 @@ import random
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import manifest, mixing, queries, whitening
@@ -20,7 +21,9 @@ def whitened_by_numpy(vectors, components):
     return n, ((n * x - total) ** 2).sum(1), (n * x - total) / n @ axes[:, order] / np.sqrt(spread[order]), spread[order] / spread.sum()
 
 
-def test_whitened_vectors_equal_numpy(spark):
+@pytest.mark.parametrize("block_rows", [16, 4096])
+def test_whitened_vectors_equal_numpy(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(whitening, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(3)
     vectors = (rng.normal(size=(300, 6)) * [5, 4, 3, 2, 1, 0.5]).tolist()
     vectors += [[0.0] * 6] + vectors[:1] * 150
@@ -33,7 +36,7 @@ def test_whitened_vectors_equal_numpy(spark):
     for r in sorted(found, key=lambda r: r["id"]):
         want = whitened[r["id"]]
         signs = np.sign(want) * np.sign(r["whitened"]) if signs is None else signs
-        assert (r["n"], r["deviation"]) == (n, deviation[r["id"]])
+        assert (r["n"], r["deviation"]) == (n, int(deviation[r["id"]]))
         assert np.allclose(np.array(r["whitened"]) * signs, want, atol=1e-9)
         assert np.allclose(r["explained"], explained, rtol=1e-9) and r["identity_error"] < 1e-9
 
@@ -45,6 +48,8 @@ def test_whitening_of_few_vectors_and_none(spark):
     assert all(r["identity_error"] < 1e-9 for r in few)
     (alone,) = whitening.whiten(spark.createDataFrame([(1, [1.0, 2.0])], schema)).collect()
     assert alone["whitened"] == [None, None] and alone["deviation"] == 0
+    far = whitening.whiten(spark.createDataFrame([(1, [1e9]), (2, [0.0])], "vec_id long, embedding array<double>")).collect()
+    assert {int(r["deviation"]) for r in far} == {(64 * 10 ** 9) ** 2}
     assert whitening.whiten(spark.createDataFrame([], schema)).count() == 0
 
 
