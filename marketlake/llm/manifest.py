@@ -118,7 +118,8 @@ def write_manifest(leaves: DataFrame, path: str, group_col: str, id_col: str, di
     named = F.coalesce(F.concat(F.lit(":"), F.col(group_col)), F.lit("")).alias("tree")
     rows = leaves.select(named, F.col(group_col).alias("group"), F.col(id_col).alias("id"), F.col(digest_col).alias("digest"),
                          F.struct(F.lit(0).alias("none"), *columns).alias("carried"))
-    ordered = with_positions(rows, "manifest", "tree", [F.col("id").asc_nulls_first(), F.col("digest").asc()])
+    # Sorting across tasks reads its input twice; staged, the leaves' digests are computed once.
+    ordered = with_positions(stage(rows, "manifest"), "manifest", "tree", [F.col("id").asc_nulls_first(), F.col("digest").asc()])
     subroots = _write_trees(ordered, f"{path}/groups").select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
     top = _write_trees(with_positions(subroots, "manifest", "tree", [F.col("group").asc()]), f"{path}/root").first()
     return top["digest"] if top else leaves.sparkSession.range(1).select(F.sha2(F.lit(""), 256)).first()[0]
@@ -131,7 +132,7 @@ def _paths(levels: list[DataFrame], above: DataFrame, *carried: str) -> DataFram
     for level in reversed(range(len(levels))):
         extra, nodes = carried if level == 0 else (), levels[level]
         # Trees that are no higher end here; only they have nodes on the topmost stored level.
-        paths = nodes.where(F.col("height") <= level * STEP).join(F.broadcast(above) if level else above, "tree").select(
+        paths = join_checked(nodes.where(F.col("height") <= level * STEP), above, "tree", "inner", 4096).select(
             "tree", "position", "digest", *extra, "path")
         if upper is not None:
             each = _once(F.struct("nodes", _levels(_digests(F.col("nodes")), F.col("steps")).alias("levels")), lambda t: F.transform(
