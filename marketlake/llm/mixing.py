@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.storage import join_checked, stage
 
-#: The seeded order is first cut to one of 2 ** BUCKET_BITS buckets, and only that one is sorted.
-BUCKET_BITS = 16
+#: To find where a flow ends, the seeded order of 63 bits is cut in 2 ** CUT_BITS buckets again and again; only
+#: the last bucket is sorted. CUTS has the lower bits that each cut leaves aside.
+CUT_BITS = 10
+CUTS = (53, 43, 33)
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -110,17 +112,20 @@ def mix(docs: DataFrame, members: Column, size: Column, quotas: Mapping[Source,
     plan = [(list(p), *(divmod(flow[p], n) if n else (0, 0))) for p, n in sums.items()]
     plan = stage(docs.sparkSession.createDataFrame(plan, "sources array<string>, full long, rest long"), "mixing")
 
-    shift = 63 - BUCKET_BITS
-    placed = join_checked(rows, plan, "sources", "inner", 256).withColumn("bucket", F.shiftright("key.place", shift))
-    before = Window.partitionBy("sources").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    edges = placed.groupBy("sources", "bucket").agg(F.sum("size").alias("n"), F.first("rest").alias("rest")).withColumn(
-        "before", F.coalesce(F.sum("n").over(before), F.lit(0))).where("before <= rest AND rest < before + n")
-    edges = stage(edges.select("sources", "bucket", "before"), "mixing")
+    # The order is cut into buckets, the bucket in which the flow ends is cut again, and so on.
+    ends = plan.select("sources", "rest", F.lit(0).cast("long").alias("bucket"), F.lit(0).cast("long").alias("before"))
+    for shift in CUTS:
+        inside = join_checked(rows, ends, "sources", "inner", 256).where(F.shiftright("key.place", shift + CUT_BITS) == F.col("bucket"))
+        parts = inside.groupBy("sources", "rest", "before", F.shiftright("key.place", shift).alias("part")).agg(F.sum("size").alias("n"))
+        earlier = Window.partitionBy("sources").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumn("before", F.col("before") + F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        ends = stage(parts.where("before <= rest AND rest < before + n").select("sources", "rest", F.col("part").alias("bucket"), "before"), "mixing")
     so_far = F.col("before") + F.sum("size").over(
         Window.partitionBy("sources").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inside = join_checked(placed, edges, ["sources", "bucket"], "inner", 256).withColumn("so_far", so_far)
+    inside = join_checked(rows, ends, "sources", "inner", 256).where(F.shiftright("key.place", CUTS[-1]) == F.col("bucket"))
+    inside = inside.withColumn("so_far", so_far)
     fits = F.col("so_far") <= F.col("rest")
-    start = F.struct((F.shiftleft("bucket", shift) - 1).alias("place"), F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("row"))
+    start = F.struct((F.shiftleft("bucket", CUTS[-1]) - 1).alias("place"), F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("row"))
     cuts = stage(inside.groupBy("sources", "bucket", "before", "rest").agg(
         F.max(F.when(fits, F.col("key"))).alias("last"), F.max(F.when(fits, F.col("so_far"))).alias("reached")).select(
         "sources", F.coalesce("last", start).alias("last"), (F.col("rest") - F.coalesce("reached", "before")).alias("gap")), "mixing")
