@@ -30,43 +30,43 @@ from marketlake.llm.vectors import matrix
 
 #: Steps of the grid in a unit, and what is added so that its numbers are positive.
 STEPS, OFFSET = 64, 1_000_000
-#: Rows of a block.
-BLOCK_ROWS = 4096
+#: Rows of a block. Large tables have higher blocks, as the Spark driver plans a product block by block.
+BLOCK_ROWS, MOST_BLOCKS = 512, 1 << 20
 #: Directions with a smaller share of the largest variance have none but rounding.
 NO_VARIANCE = 1e-12
 BLOCK = "block long, data binary"
 
 
-def _to_blocks(rows: DataFrame, centred: Column, dim: int) -> DataFrame:
+def _to_blocks(rows: DataFrame, centred: Column, height: int, dim: int) -> DataFrame:
     """The centred vectors as blocks of doubles, each in the row that its `position` names. The last
     block is filled up with zeros, which add nothing to a scatter matrix."""
     def fill(key: tuple, table: pa.Table) -> pa.Table:
-        block = np.zeros((BLOCK_ROWS, dim))
+        block = np.zeros((height, dim))
         block[np.asarray(table["row"])] = matrix(table["vector"].combine_chunks(), dim)
         return pa.table({"block": [key[0].as_py()], "data": [block.tobytes()]})
-    placed = rows.select(F.floor(F.col("position") / BLOCK_ROWS).alias("block"), (F.col("position") % BLOCK_ROWS).alias("row"),
+    placed = rows.select(F.floor(F.col("position") / height).alias("block"), (F.col("position") % height).alias("row"),
                          centred.alias("vector"))
     return stage(placed.groupBy("block").applyInArrow(fill, BLOCK), "whitening")
 
 
-def _laid_out(blocks: DataFrame, width: int, across: int, down: int, place: Callable[[int], tuple[int, int]]) -> BlockMatrix:
+def _laid_out(blocks: DataFrame, height: int, width: int, across: int, down: int, place: Callable[[int], tuple[int, int]]) -> BlockMatrix:
     """The blocks as a matrix that is `down` blocks high and `across` blocks wide."""
-    each: RDD = blocks.rdd.map(lambda b: (place(b["block"]), DenseMatrix(BLOCK_ROWS, width, np.frombuffer(b["data"]), isTransposed=True)))
-    return BlockMatrix(each, BLOCK_ROWS, width, down * BLOCK_ROWS, across * width)
+    each: RDD = blocks.rdd.map(lambda b: (place(b["block"]), DenseMatrix(height, width, np.frombuffer(b["data"]), isTransposed=True)))
+    return BlockMatrix(each, height, width, down * height, across * width)
 
 
-def _scatter(blocks: DataFrame, width: int, side: int) -> np.ndarray:
+def _scatter(blocks: DataFrame, height: int, width: int, side: int) -> np.ndarray:
     """The transpose of all rows times the rows. Each block is multiplied with itself alone, as it shares its
     row of the grid with no other, and the products are spread over the square."""
-    left = _laid_out(blocks, width, side, side * side, lambda g: (g, g // side))
-    right = _laid_out(blocks, width, side, side * side, lambda g: (g, g % side))
+    left = _laid_out(blocks, height, width, side, side * side, lambda g: (g, g // side))
+    right = _laid_out(blocks, height, width, side, side * side, lambda g: (g, g % side))
     return left.transpose().multiply(right).blocks.map(lambda b: b[1].toArray()).treeReduce(add)
 
 
-def _project(blocks: DataFrame, width: int, side: int, projection: np.ndarray) -> DataFrame:
+def _project(blocks: DataFrame, height: int, width: int, side: int, projection: np.ndarray) -> DataFrame:
     """All rows times a matrix, as blocks again."""
     kept = projection.shape[1]
-    square = _laid_out(blocks, width, side, side, lambda g: (g // side, g % side))
+    square = _laid_out(blocks, height, width, side, side, lambda g: (g // side, g % side))
     context = blocks.sparkSession.sparkContext
     once = context.parallelize(range(side), min(side, context.defaultParallelism)).map(
         lambda k: ((k, k), DenseMatrix(width, kept, projection.ravel(order="F"))))
@@ -74,13 +74,13 @@ def _project(blocks: DataFrame, width: int, side: int, projection: np.ndarray) -
     return stage(found.blocks.map(lambda b: (b[0][0] * side + b[0][1], b[1].toArray().tobytes())).toDF(BLOCK), "whitening")
 
 
-def _to_rows(blocks: DataFrame, width: int) -> DataFrame:
+def _to_rows(blocks: DataFrame, height: int, width: int) -> DataFrame:
     """(position, whitened) of every row of the blocks."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch["block"].to_pylist(), batch["data"]):
                 values = pa.FixedSizeListArray.from_arrays(np.frombuffer(data.as_buffer()), width).cast(pa.list_(pa.float64()))
-                place = pa.array(block * BLOCK_ROWS + np.arange(BLOCK_ROWS))
+                place = pa.array(block * height + np.arange(height))
                 yield pa.RecordBatch.from_arrays([place, values], names=["position", "whitened"])
     return blocks.mapInArrow(spread, "position long, whitened array<double>")
 
@@ -112,21 +112,22 @@ def whiten(vectors: DataFrame, components: int = 16, id_col: str = "vec_id", vec
 
     # n * x - sum is a whole number, so dividing it last loses nothing to the offset.
     far = F.zip_with("x", F.array(*(F.lit(s) for s in sums)), lambda x, s: x * n - s)
-    blocks = _to_blocks(fit, F.transform(far, lambda d: d / F.lit(float(n))), dim)
-    side = int(np.ceil(np.sqrt(last // BLOCK_ROWS + 1)))
-    spread, axes = np.linalg.eigh(_scatter(blocks, dim, side) / n)
+    height = max(BLOCK_ROWS, last // MOST_BLOCKS + 1)
+    side = int(np.ceil(np.sqrt(last // height + 1)))
+    blocks = _to_blocks(fit, F.transform(far, lambda d: d / F.lit(float(n))), height, dim)
+    spread, axes = np.linalg.eigh(_scatter(blocks, height, dim, side) / n)
     spread, axes = spread[::-1], axes[:, ::-1]
     kept = min(components, dim)
     varies = spread[:kept] > NO_VARIANCE * max(spread[0], 0)
     scale = np.where(varies, 1 / np.sqrt(np.where(varies, spread[:kept], 1)), 0)
     share = np.maximum(spread[:kept], 0) / max(np.maximum(spread, 0).sum(), 1e-300)
 
-    projected = _project(blocks, dim, side, axes[:, :kept] * scale)
-    error = float(np.abs(_scatter(projected, kept, side) / n - np.diag(varies.astype(float))).max())
+    projected = _project(blocks, height, dim, side, axes[:, :kept] * scale)
+    error = float(np.abs(_scatter(projected, height, kept, side) / n - np.diag(varies.astype(float))).max())
     shown = F.array(*(F.col("whitened")[k] if varies[k] else F.lit(None).cast("double") for k in range(kept)))
     wide = F.transform(far, lambda d: d.cast("decimal(19,0)"))
     deviation = F.aggregate(wide, F.lit(0).cast("decimal(38,0)"), lambda so_far, d: (so_far + d * d).cast("decimal(38,0)"))
-    facts = stage(fit.join(_to_rows(projected, kept), "position").select("x", deviation.alias("deviation"), shown.alias("whitened")), "whitening")
+    facts = stage(fit.join(_to_rows(projected, height, kept), "position").select("x", deviation.alias("deviation"), shown.alias("whitened")), "whitening")
     return rows.join(facts, "x").select(
         "id", F.lit(n).cast("long").alias("n"), "deviation", "whitened",
         F.array(*(F.lit(float(s)) for s in share)).alias("explained"), F.lit(error).alias("identity_error"))

@@ -21,7 +21,7 @@ def whitened_by_numpy(vectors, components):
     return n, ((n * x - total) ** 2).sum(1), (n * x - total) / n @ axes[:, order] / np.sqrt(spread[order]), spread[order] / spread.sum()
 
 
-@pytest.mark.parametrize("block_rows", [16, 4096])
+@pytest.mark.parametrize("block_rows", [16, 512])
 def test_whitened_vectors_equal_numpy(spark, monkeypatch, block_rows):
     monkeypatch.setattr(whitening, "BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(3)
