@@ -61,12 +61,20 @@ def oi_change(open_interest: DataFrame) -> DataFrame:
                     change("open_interest", "_p").alias("oi_change")))
 
 
+def unique_posts(messages: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each post once; of copies that differ, the least counts."""
+    values = [c for c in columns if c != "msg_id"]
+    return messages.groupBy("msg_id").agg(F.min(F.struct(*values)).alias("post")).select("msg_id", "post.*")
+
+
 def sentiment_score(messages: DataFrame) -> DataFrame:
-    """Reach-weighted mean sentiment per pair and hourly bar, over posts seen by the bar's close."""
+    """Reach-weighted mean sentiment per pair and hourly bar, over posts seen by the bar's close.
+    Each post counts once, however often it has landed."""
     date = hour_start("ts")
     counted = messages.where(F.col("pair").isNotNull() & F.col("score").isNotNull()
                              & (F.col("seen_at") <= date + hour_interval()))
-    return (counted.groupBy("pair", date.alias("date"))
+    posts = unique_posts(counted, "msg_id", "pair", "ts", "score", "weight")
+    return (posts.groupBy("pair", date.alias("date"))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("weight").alias("weight_sum"),
                  F.sum(F.col("score") * F.col("weight")).alias("_sw"))
             .select("pair", "date", (F.col("date") + hour_interval()).alias("available_at"), "messages", "weight_sum",

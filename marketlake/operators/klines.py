@@ -23,6 +23,7 @@ def quarantine_reason() -> Column:
     """First validation rule a kline row breaks, null when it passes all of them."""
     o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
     return (F.when(v.isNull(), F.lit("null_volume"))
+            .when(o.isNull() | h.isNull() | lo.isNull() | c.isNull(), F.lit("null_price"))
             .when(v < 0, F.lit("negative_volume"))
             .when(lo <= 0, F.lit("nonpositive_low"))
             .when(h < lo, F.lit("high_below_low"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import pair_quote, plus_minutes, ratio, seconds_between, utc_day
+from marketlake.functions.columns import hour_start, pair_quote, plus_hours, plus_minutes, ratio, seconds_between, utc_day
 from marketlake.operators.asof import asof_join
 from marketlake.settings import UNFILLED_TIMEOUT_MINUTES
 
@@ -111,6 +111,50 @@ def order_audit(per_order: DataFrame, valued: DataFrame) -> DataFrame:
                  F.sum("fees").alias("fees")))
 
 
+def quote_outages(quotes: DataFrame, longest_hours: float = 2) -> DataFrame:
+    """Times between two consecutive quotes of a pair that are more than `longest_hours` apart (at
+    least 1). Such a silence lies between two clock hours, so only each hour's first and last
+    quote are put in order."""
+    hours = quotes.groupBy("pair", hour_start("ts").alias("_hour")).agg(F.min("ts").alias("_first"), F.max("ts").alias("outage_start"))
+    end = F.lead("_first").over(Window.partitionBy("pair").orderBy("_hour"))
+    found = hours.select("pair", "outage_start", end.alias("outage_end"))
+    return found.where(F.col("outage_end") > plus_hours("outage_start", longest_hours))
+
+
+def open_times(orders: DataFrame, fills: DataFrame, timeout_minutes: float) -> DataFrame:
+    """When each order was open: from its placement to its last fill, or to its timeout if none reached it."""
+    o = unique_orders(orders).select("order_id", "pair", "placed_at")
+    f = fills.dropDuplicates(["fill_id"]).select("order_id", "filled_at")
+    filled = F.max(F.when(F.col("filled_at") >= F.col("placed_at"), F.col("filled_at")))
+    return (o.join(f, ["order_id"], "left").groupBy("order_id", "pair", "placed_at")
+            .agg(F.coalesce(filled, plus_minutes("placed_at", timeout_minutes)).alias("closed_at")))
+
+
+def overlapping(left: DataFrame, right: DataFrame, by: str, left_span: tuple[str, str], right_span: tuple[str, str],
+                bin_hours: float = 6) -> DataFrame:
+    """Pairs of rows with the same `by` whose (start, end) spans overlap for longer than 0, each once.
+
+    Both sides are copied into the time bins that their spans touch and meet in equal bins, so a key's
+    rows are compared bin by bin. A pair counts in the first bin that both touch."""
+    size = int(bin_hours * 3600 * 1_000_000)
+
+    def bins(df: DataFrame, span: tuple[str, str], first: str) -> DataFrame:
+        start, end = (F.floor(F.unix_micros(c) / size) for c in span)
+        return df.where(F.col(span[0]) < F.col(span[1])).withColumn(first, start).withColumn("_bin", F.explode(F.sequence(start, end)))
+    met = bins(left, left_span, "_left").join(bins(right, right_span, "_right"), [by, "_bin"])
+    return met.where((F.col("_bin") == F.greatest("_left", "_right")) & (F.col(left_span[0]) < F.col(right_span[1]))
+                     & (F.col(right_span[0]) < F.col(left_span[1]))).drop("_bin", "_left", "_right")
+
+
+def orders_in_outages(orders: DataFrame, fills: DataFrame, quotes: DataFrame, longest_hours: float = 2,
+                      timeout_minutes: float = UNFILLED_TIMEOUT_MINUTES["buy"]) -> DataFrame:
+    """Orders that were open while their pair had no quotes, one row for each such outage."""
+    met = overlapping(open_times(orders, fills, timeout_minutes), quote_outages(quotes, longest_hours), "pair",
+                      ("placed_at", "closed_at"), ("outage_start", "outage_end"))
+    blind = seconds_between(F.least("closed_at", "outage_end"), F.greatest("placed_at", "outage_start"))
+    return met.select("order_id", "pair", "placed_at", "closed_at", "outage_start", "outage_end", blind.alias("blind_seconds"))
+
+
 def daily_ledger(orders: DataFrame, fills: DataFrame, bars: DataFrame, fx: DataFrame) -> DataFrame:
     """What the bot holds of each pair at the end of each UTC day and has earned with it by then,
     from the pair's first fill to the last fill of any pair. Fills are first summed by day, so

@@ -653,6 +653,70 @@ LEFT JOIN rate r ON r.pair = n.pair LEFT JOIN interest i ON i.pair = n.pair LEFT
 
 # Every query with a statement; jobs that reread their own written table share the
 # statement of the table they rebuild.
+ROLLING_VWAP = f"""
+WITH {CANDLES},
+ends AS (
+  SELECT unnest(generate_series(min(date_trunc('hour', ts)), max(date_trunc('hour', ts)), INTERVAL 1 HOUR)) + INTERVAL 1 HOUR AS as_of
+  FROM ticks
+)
+SELECT pair, as_of, count(*) AS trades, sum(qty) AS volume,
+       CASE WHEN sum(qty) <> 0 THEN sum(price * qty) / sum(qty) END AS vwap
+FROM ends JOIN unique_ticks ON ts >= as_of - INTERVAL 24 HOURS AND ts < as_of
+GROUP BY pair, as_of
+"""
+
+ORDERS_IN_OUTAGES = """
+WITH once AS (SELECT DISTINCT order_id, pair, placed_at FROM bot_orders),
+fills AS (SELECT DISTINCT fill_id, order_id, filled_at FROM order_fills),
+spans AS (
+  SELECT o.order_id, pair, placed_at, coalesce(max(filled_at), placed_at + INTERVAL 10 MINUTES) AS closed_at
+  FROM once o LEFT JOIN fills f ON f.order_id = o.order_id AND filled_at >= placed_at
+  GROUP BY o.order_id, pair, placed_at
+),
+outages AS (
+  SELECT pair, ts AS outage_start, lead(ts) OVER (PARTITION BY pair ORDER BY ts) AS outage_end FROM quotes
+)
+SELECT order_id, s.pair, placed_at, closed_at, outage_start, outage_end,
+       (epoch_us(least(closed_at, outage_end)) - epoch_us(greatest(placed_at, outage_start))) / 1e6 AS blind_seconds
+FROM spans s JOIN outages u ON s.pair = u.pair AND placed_at < outage_end AND outage_start < closed_at
+WHERE outage_end > outage_start + INTERVAL 2 HOURS AND placed_at < closed_at
+"""
+
+FEED_SILENCE_ALARMS = """
+WITH signs AS (
+  SELECT 'ticks' AS feed, pair AS name, ts AS silent_since FROM ticks
+  UNION SELECT 'quotes', pair, ts FROM quotes
+  UNION SELECT 'open_interest', pair, ts FROM open_interest
+  UNION SELECT 'payloads', source, fetched_at FROM payloads
+),
+followed AS (
+  SELECT *, lead(silent_since) OVER (PARTITION BY feed, name ORDER BY silent_since) AS after, max(silent_since) OVER () AS latest FROM signs
+)
+SELECT feed, name, silent_since, silent_since + INTERVAL 2 HOURS AS alarm_at
+FROM followed
+WHERE (after IS NULL OR after > silent_since + INTERVAL 2 HOURS) AND silent_since + INTERVAL 2 HOURS <= latest - INTERVAL 10 MINUTES
+"""
+
+ACTIVITY_BURSTS = f"""
+WITH {CANDLES},
+happened AS (
+  SELECT pair, ts, 1 AS trade, price * qty AS notional FROM unique_ticks
+  UNION ALL SELECT pair, ts, 0, 0 FROM (SELECT DISTINCT msg_id, pair, ts FROM messages WHERE pair IS NOT NULL)
+),
+paused AS (
+  SELECT *, CASE WHEN pair IN ('BTC/USDT', 'ETH/USDT') THEN INTERVAL 1 MINUTE ELSE INTERVAL 10 MINUTES END AS gap,
+         lag(ts) OVER (PARTITION BY pair ORDER BY ts) AS before
+  FROM happened
+),
+numbered AS (
+  SELECT *, count_if(before IS NULL OR ts > before + gap) OVER (PARTITION BY pair ORDER BY ts) AS burst FROM paused
+)
+SELECT pair, min(ts) AS started_at, max(ts) AS ended_at, CAST(sum(trade) AS BIGINT) AS trades,
+       CAST(sum(1 - trade) AS BIGINT) AS posts, sum(notional) AS notional
+FROM numbered GROUP BY pair, burst, gap
+HAVING max(ts) + gap <= least((SELECT max(ts) FROM ticks), (SELECT max(ts) FROM messages)) - INTERVAL 10 MINUTES
+"""
+
 BY_QUERY = {
     "tvl_poll_outcomes": TVL_POLL_OUTCOMES,
     "tvl_ingest": TVL_INGEST,
@@ -708,4 +772,8 @@ BY_QUERY = {
     "stream_unfilled_orders": STREAM_UNFILLED_ORDERS,
     "bot_profit_daily": BOT_PROFIT_DAILY,
     "dashboard_overview": DASHBOARD_OVERVIEW,
+    "rolling_vwap": ROLLING_VWAP,
+    "orders_in_outages": ORDERS_IN_OUTAGES,
+    "feed_silence_alarms": FEED_SILENCE_ALARMS,
+    "activity_bursts": ACTIVITY_BURSTS,
 }

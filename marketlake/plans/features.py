@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.columns import utc_day, utc_month
+from marketlake.operators import audience as au
 from marketlake.operators import features as ft
 from marketlake.operators import ingest as ing
 from marketlake.operators import klines as kl
@@ -210,11 +211,32 @@ def feature_refresh_partitions(spark: SparkSession, root: str, cutoff: str = REF
 
 def author_reach(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct authors and exact posts per pair and UTC day."""
-    m = read_table(spark, root, "messages").where(F.col("pair").isNotNull())
+    m = ft.unique_posts(read_table(spark, root, "messages").where(F.col("pair").isNotNull()), "msg_id", "pair", "ts", "author_id")
     return (m.groupBy("pair", utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("posts"), F.hll_sketch_estimate(F.hll_sketch_agg("author_id", 14)).alias("authors")))
 
 
+def update_author_summaries(spark: SparkSession, path: str, messages: DataFrame, since: str | None, out: str) -> None:
+    """Bring the table of daily author summaries at `path` up to date with posts seen after `since`
+    (all posts if None). Only the days that these posts belong to are summed up again. `out` must
+    be a new folder for every update."""
+    if since is not None:
+        late = messages.where(F.col("seen_at") > F.lit(since).cast("timestamp"))
+        touched = late.select(utc_day("ts").alias("_day")).distinct()
+        messages = messages.withColumn("_day", utc_day("ts")).join(touched, ["_day"], "left_semi")
+    store.upsert(spark, path, au.daily_authors(messages), ["pair", "day"], ["day"], out, au.SUMMARY_SCHEMA)
+
+
+def author_reach_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct authors and exact posts per pair over the last 7, 30 and 90 days, for every
+    day, from a table of daily summaries that is kept up to date."""
+    out, messages = run_dir(spark, "author_reach_periods"), read_table(spark, root, "messages")
+    known = messages.where(F.col("seen_at") <= F.lit(REFRESH_CUTOFF).cast("timestamp"))
+    update_author_summaries(spark, f"{out}/authors", known, None, f"{out}/first")
+    update_author_summaries(spark, f"{out}/authors", messages, REFRESH_CUTOFF, f"{out}/later")
+    return au.reach_periods(store.read_table(spark, f"{out}/authors", schema=au.SUMMARY_SCHEMA))
+
+
 def funding_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily funding carry per pair: settlements, summed rate and largest absolute rate."""
     f = (read_table(spark, root, "funding").where(F.col("funding_rate").isNotNull())

@@ -86,6 +86,11 @@ def candle_backfill(spark: SparkSession, root: str, cutoff: str = BACKFILL_CUTOF
     return read_candles(spark, f"{out}/candles")
 
 
+def rolling_vwap(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Volume-weighted average price of each pair over the last 24 hours, for every full hour."""
+    return cdl.rolling_vwap(cdl.unique_trades(read_table(spark, root, "ticks")), hours)
+
+
 def whitelist_ticks(spark: SparkSession, root: str, whitelist: Sequence[str] = PAIR_WHITELIST) -> DataFrame:
     """Trades of whitelisted pairs, as stored, with base and quote."""
     return cdl.whitelist_ticks(read_table(spark, root, "ticks"), whitelist)

@@ -46,6 +46,12 @@ def order_audit(spark: SparkSession, root: str) -> DataFrame:
     return df.select("pair", "day", "orders", "unfilled", "usd_value", "unvalued", "filled_qty_ratio", "fees")
 
 
+def orders_in_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that were open while their pair had no quotes for more than 2 hours: the bot traded blind."""
+    return od.orders_in_outages(read_table(spark, root, "bot_orders"), read_table(spark, root, "order_fills"),
+                                read_table(spark, root, "quotes"))
+
+
 def bot_profit_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily position, cash and profit of the bot per pair, in the quote currency and in USD."""
     return od.daily_ledger(read_table(spark, root, "bot_orders"), read_table(spark, root, "order_fills"),

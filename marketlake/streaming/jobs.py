@@ -18,7 +18,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlake.functions.columns import plus_minutes
@@ -36,11 +36,13 @@ from marketlake.sources.tables import read_table, stream_table
 HOURLY = "1 hour"
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
+    """Start a batch every `trigger`; None processes what has landed so far and ends."""
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query that ends by itself, and raise what stopped it otherwise."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -55,13 +57,13 @@ def start_tvl_ingest_stream(payloads: DataFrame, out: str, checkpoint: str, chai
     snaps = ing.to_snapshots(ing.poll_outcomes(payloads.where(F.col("source") == "chainstats"), chains))
     writer = (snaps.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
               .partitionBy("source", "day").outputMode("append"))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def tvl_ingest_stream(spark: SparkSession, root: str, chains: Sequence[str] = DEFAULT_CHAINS) -> DataFrame:
     """Run the ingestion stream over everything landed and read the sink back."""
     out = run_dir(spark, "tvl_ingest_stream")
-    _run(start_tvl_ingest_stream(stream_table(spark, root, "payloads"), f"{out}/snapshots",
+    run_to_end(start_tvl_ingest_stream(stream_table(spark, root, "payloads"), f"{out}/snapshots",
                                  f"{out}/checkpoint", chains, trigger=None))
     return store.read_table(spark, f"{out}/snapshots", schema=SNAPSHOT_SCHEMA).select(*ing.SNAPSHOT_COLUMNS)
 
@@ -90,11 +92,11 @@ def start_stream_candles(ticks: DataFrame, out: str, checkpoint: str, watermark:
     bars = closed_candles(ticks, watermark).withColumn("day", F.to_date("date"))
     writer = (bars.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
               .partitionBy("day").outputMode("append"))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def _candles_stage(spark: SparkSession, root: str, out: str) -> DataFrame:
-    _run(start_stream_candles(stream_table(spark, root, "ticks"), f"{out}/candles", f"{out}/checkpoint-candles",
+    run_to_end(start_stream_candles(stream_table(spark, root, "ticks"), f"{out}/candles", f"{out}/checkpoint-candles",
                               trigger=None))
     return store.read_table(spark, f"{out}/candles", schema=CANDLE_SCHEMA)
 
@@ -113,7 +115,7 @@ def live_default_signals(spark: SparkSession, root: str) -> DataFrame:
     signals = st.run_strategy(candles, st.Strategy())
     writer = (signals.writeStream.format("parquet").option("path", f"{out}/signals")
               .option("checkpointLocation", f"{out}/checkpoint-signals").outputMode("append"))
-    _run(_trigger(writer, None).start())
+    run_to_end(with_trigger(writer, None).start())
     return spark.read.parquet(f"{out}/signals")
 
 
@@ -167,7 +169,7 @@ def start_signal_stream(bars: DataFrame, time_col: str, out: str, checkpoint: st
                         trigger: str | None = "1 minute", carry: Sequence[str] = ()) -> StreamingQuery:
     writer = (signal_stream(bars, time_col, carry=carry).writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def live_signal_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +178,7 @@ def live_signal_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "live_signal_stream")
     _candles_stage(spark, root, out)
     candles = spark.readStream.schema(CANDLE_SCHEMA).parquet(f"{out}/candles")
-    _run(start_signal_stream(candles, "date", f"{out}/signals", f"{out}/checkpoint-signals", trigger=None))
+    run_to_end(start_signal_stream(candles, "date", f"{out}/signals", f"{out}/checkpoint-signals", trigger=None))
     return spark.read.parquet(f"{out}/signals")
 
 
@@ -272,7 +274,7 @@ def start_live_run(spark: SparkSession, ticks: DataFrame, out: str, trigger: str
     outcomes = (outcome_stream(spark.readStream.schema(SIGNAL_SCHEMA).parquet(f"{out}/signals"))
                 .writeStream.format("parquet").option("path", f"{out}/outcomes")
                 .option("checkpointLocation", f"{out}/checkpoint-outcomes").outputMode("append"))
-    return [candles, signals, _trigger(outcomes, trigger).start()]
+    return [candles, signals, with_trigger(outcomes, trigger).start()]
 
 
 def run_live(spark: SparkSession, ticks: DataFrame, out: str) -> DataFrame:
@@ -297,7 +299,7 @@ def stream_signals(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_signals")
     write_bars(kl.merge_klines(read_table(spark, root, "klines")), f"{out}/bars")
     bars = spark.readStream.schema(BAR_SCHEMA).parquet(f"{out}/bars")
-    _run(start_signal_stream(bars, "open_time", f"{out}/signals", f"{out}/checkpoint", trigger=None))
+    run_to_end(start_signal_stream(bars, "open_time", f"{out}/signals", f"{out}/checkpoint", trigger=None))
     return spark.read.parquet(f"{out}/signals")
 
 
@@ -317,12 +319,17 @@ def closed_sentiment(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
                     .alias("sentiment_score")))
 
 
+def start_sentiment(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = "1 minute") -> StreamingQuery:
+    """Append each hour's weighted sentiment to `out` when its window closes."""
+    writer = (closed_sentiment(messages).writeStream.format("parquet").option("path", out)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return with_trigger(writer, trigger).start()
+
+
 def stream_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Hourly weighted sentiment of the post stream, each window emitted once when closed."""
     out = run_dir(spark, "stream_sentiment")
-    q = (closed_sentiment(stream_table(spark, root, "messages")).writeStream.format("parquet")
-         .option("path", f"{out}/sentiment").option("checkpointLocation", f"{out}/checkpoint").outputMode("append"))
-    _run(_trigger(q, None).start())
+    run_to_end(start_sentiment(stream_table(spark, root, "messages"), f"{out}/sentiment", f"{out}/checkpoint", trigger=None))
     return spark.read.parquet(f"{out}/sentiment")
 
 
@@ -344,13 +351,13 @@ def start_tvl_latest(payloads: DataFrame, out: str, checkpoint: str, trigger: st
 
     writer = (latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(rewrite))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def stream_tvl_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid TVL per source and chain, kept by a stateful stream over the payloads."""
     out = run_dir(spark, "stream_tvl_latest")
-    _run(start_tvl_latest(stream_table(spark, root, "payloads"), f"{out}/latest", f"{out}/checkpoint",
+    run_to_end(start_tvl_latest(stream_table(spark, root, "payloads"), f"{out}/latest", f"{out}/checkpoint",
                           trigger=None))
     return spark.read.parquet(f"{out}/latest")
 
@@ -369,13 +376,13 @@ def start_kline_merge(spark: SparkSession, klines: DataFrame, out: str, checkpoi
         merge_downloads(spark, batch, out, f"{out}/_staging/{batch_id}")
 
     writer = klines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def kline_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """Final bars kept current from the kline download stream, batch by batch."""
     out = run_dir(spark, "kline_stream_merge")
-    _run(start_kline_merge(spark, stream_table(spark, root, "klines"), out, f"{out}/checkpoint", trigger=None))
+    run_to_end(start_kline_merge(spark, stream_table(spark, root, "klines"), out, f"{out}/checkpoint", trigger=None))
     return read_bars(spark, f"{out}/bars")
 
 
@@ -386,22 +393,30 @@ def unfilled_stream(orders: DataFrame, fills: DataFrame, timeout_minutes: int =
     """Orders no fill reached within the timeout, from an order stream and a fill stream
     joined on order_id within [placed_at, placed_at + timeout]; an order is emitted once
     the combined watermark passes its timeout."""
-    o = (orders.withWatermark("placed_at", watermark).dropDuplicates(["order_id", "placed_at"])
-         .withColumn("timeout_at", plus_minutes("placed_at", timeout_minutes)))
+    o = orders.withWatermark("placed_at", watermark).dropDuplicates(["order_id", "placed_at"])
+    timeout_at = plus_minutes("placed_at", timeout_minutes)
     f = (fills.withWatermark("filled_at", watermark).dropDuplicates(["fill_id", "filled_at"])
          .select(F.col("order_id").alias("f_order_id"), "filled_at"))
     cond = ((F.col("order_id") == F.col("f_order_id")) & (F.col("filled_at") >= F.col("placed_at"))
-            & (F.col("filled_at") <= F.col("timeout_at")))
+            & (F.col("filled_at") <= timeout_at))
+    # The bounds must name `placed_at` itself: from them Spark derives how long an order waits for fills.
     j = o.join(f, cond, "leftOuter")
-    return j.where(F.col("f_order_id").isNull()).select("order_id", "pair", "side", "placed_at", "timeout_at")
+    return j.where(F.col("f_order_id").isNull()).select("order_id", "pair", "side", "placed_at", timeout_at.alias("timeout_at"))
+
+
+def start_unfilled_orders(orders: DataFrame, fills: DataFrame, out: str, checkpoint: str, timeout_minutes: int = 10,
+                          trigger: str | None = "1 minute") -> StreamingQuery:
+    """Append orders to `out` as soon as their timeout has passed without a fill."""
+    writer = (unfilled_stream(orders, fills, timeout_minutes).writeStream.format("parquet").option("path", out)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return with_trigger(writer, trigger).start()
 
 
 def stream_unfilled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that no fill reached within the timeout, flagged by a join of the order and fill streams."""
     out = run_dir(spark, "stream_unfilled_orders")
-    q = (unfilled_stream(stream_table(spark, root, "bot_orders"), stream_table(spark, root, "order_fills"))
-         .writeStream.format("parquet").option("path", f"{out}/unfilled")
-         .option("checkpointLocation", f"{out}/checkpoint").outputMode("append"))
-    _run(_trigger(q, None).start())
+    run_to_end(start_unfilled_orders(stream_table(spark, root, "bot_orders"), stream_table(spark, root, "order_fills"),
+                               f"{out}/unfilled", f"{out}/checkpoint", trigger=None))
     return spark.read.schema("order_id long, pair string, side string, placed_at timestamp, timeout_at timestamp") \
         .parquet(f"{out}/unfilled")
 

@@ -37,7 +37,7 @@ def test_late_trades_count_while_their_bar_is_open(spark):
                [trade(4, at(11, 30), 3.0)], [trade(7, at(11, 40), 3.0)], [trade(5, at(10, 59), 50.0), trade(6, at(13), 1.0)]]
     land(spark, f"{work}/in", batches, "trade_id long, pair string, ts timestamp, price double, qty double, side string, recv_at timestamp")
     for _ in range(2):
-        sj._run(sj.start_stream_candles(stream_folder(spark, f"{work}/in", "ticks", max_files=1), f"{work}/out", f"{work}/ckpt", trigger=None))
+        sj.run_to_end(sj.start_stream_candles(stream_folder(spark, f"{work}/in", "ticks", max_files=1), f"{work}/out", f"{work}/ckpt", trigger=None))
     bars = {r["date"]: r for r in spark.read.parquet(f"{work}/out").collect()}
     assert (bars[at(10)]["trades"], bars[at(10)]["high"], bars[at(10)]["close"]) == (3, 9.0, 2.0)
     assert bars[at(11)]["trades"] == 2 and len(bars) == 2
@@ -48,7 +48,7 @@ def test_latest_tvl_counts_old_payloads(spark):
     poll = lambda i, when, tvl: (i, "chainstats", when, 200, f'[{{"name": "Ethereum", "tvl": {tvl}}}]')
     batches = [[poll(1, at(100), 1)], [poll(2, at(200), 2)], [poll(3, at(1), 3), poll(1, at(100), 1)], [poll(4, at(150), 4)]]
     land(spark, f"{work}/in", batches, "payload_id long, source string, fetched_at timestamp, http_status int, body string")
-    sj._run(sj.start_tvl_latest(stream_folder(spark, f"{work}/in", "payloads", max_files=1), f"{work}/out", f"{work}/ckpt", trigger=None))
+    sj.run_to_end(sj.start_tvl_latest(stream_folder(spark, f"{work}/in", "payloads", max_files=1), f"{work}/out", f"{work}/ckpt", trigger=None))
     (row,) = spark.read.parquet(f"{work}/out").collect()
     assert (row["polls"], row["tvl_usd"]) == (4, 2.0)
 

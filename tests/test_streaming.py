@@ -36,7 +36,7 @@ def test_tvl_ingest_stream_restarts_without_duplicates(spark, sf001):
     payloads = read_table(spark, sf001, "payloads")
     land_in_parts(payloads, f"{work}/landing", "fetched_at", ["2025-04-01", "2025-05-01"])
     for _ in range(3):
-        sj._run(sj.start_tvl_ingest_stream(stream_folder(spark, f"{work}/landing", "payloads", max_files=1),
+        sj.run_to_end(sj.start_tvl_ingest_stream(stream_folder(spark, f"{work}/landing", "payloads", max_files=1),
                                            f"{work}/out", f"{work}/ckpt", trigger=None))
     got = sorted(spark.read.parquet(f"{work}/out").select(*ing.SNAPSHOT_COLUMNS).collect())
     want = sorted(ing.to_snapshots(ing.poll_outcomes(payloads.where(F.col("source") == "chainstats"))).collect())
@@ -47,9 +47,9 @@ def test_stream_candles_equal_batch_on_closed_bars(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-")
     ticks = read_table(spark, sf001, "ticks")
     ticks.coalesce(1).write.parquet(f"{work}/landing")
-    sj._run(sj.start_stream_candles(stream_folder(spark, f"{work}/landing", "ticks"), f"{work}/out",
+    sj.run_to_end(sj.start_stream_candles(stream_folder(spark, f"{work}/landing", "ticks"), f"{work}/out",
                                     f"{work}/ckpt", trigger=None))
-    sj._run(sj.start_stream_candles(stream_folder(spark, f"{work}/landing", "ticks"), f"{work}/out",
+    sj.run_to_end(sj.start_stream_candles(stream_folder(spark, f"{work}/landing", "ticks"), f"{work}/out",
                                     f"{work}/ckpt", trigger=None))
     got = spark.read.parquet(f"{work}/out").drop("day")
     limit = ticks.agg(F.max("ts")).first()[0]
@@ -65,7 +65,7 @@ def test_stream_signals_over_batches_equal_batch_signals(spark, sf001):
     land_in_parts(stored, f"{work}/landing", "open_time", ["2025-04-01", "2025-05-01"])
     for _ in range(2):
         stream = spark.readStream.schema(BAR_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing")
-        sj._run(sj.start_signal_stream(stream, "open_time", f"{work}/out", f"{work}/ckpt", trigger=None))
+        sj.run_to_end(sj.start_signal_stream(stream, "open_time", f"{work}/out", f"{work}/ckpt", trigger=None))
     got = spark.read.parquet(f"{work}/out")
     want = ind.crossover_signals(stored.select("pair", "open_time", "close"), 12, 26).select(
         "pair", "open_time", "close", "ema_fast", "ema_slow", "enter_long", "exit_long")
@@ -82,7 +82,7 @@ def test_kline_stream_merge_over_batches_equals_batch_merge(spark, sf001):
     klines = read_table(spark, sf001, "klines")
     land_in_parts(klines, f"{work}/landing", "fetched_at", ["2025-04-01", "2025-05-01"])
     for attempt in range(3):
-        sj._run(sj.start_kline_merge(spark, stream_folder(spark, f"{work}/landing", "klines", max_files=1),
+        sj.run_to_end(sj.start_kline_merge(spark, stream_folder(spark, f"{work}/landing", "klines", max_files=1),
                                      f"{work}/table", f"{work}/ckpt", trigger=None))
         got = read_bars(spark, f"{work}/table/bars")
         want = kl.merge_klines(klines).select(*kl.BAR_COLUMNS)
