@@ -81,16 +81,20 @@ def sentiment_score(messages: DataFrame) -> DataFrame:
                     ratio("_sw", "weight_sum").alias("sentiment_score")))
 
 
-def feature_matrix(bars: DataFrame, sentiment: DataFrame, tvl: DataFrame, funding_z: DataFrame,
-                   oi: DataFrame, pair_chain: DataFrame, tolerance_hours: float = 24) -> DataFrame:
-    """One row per final bar with its four features, each the latest feature row whose
-    available_at is at or before the bar's and at most `tolerance_hours` older. A chain's TVL
-    counts for each of its pairs, so one pass over (pair, day) finds all four."""
-    tol = tolerance_hours * 3600
-    base = bars.select("pair", "open_time", "available_at", "open", "high", "low", "close", "volume")
+def with_features(rows: DataFrame, sentiment: DataFrame, tvl: DataFrame, funding_z: DataFrame, oi: DataFrame,
+                  pair_chain: DataFrame, tolerance_hours: float = 24) -> DataFrame:
+    """Rows with a `pair` and the four features known at their `available_at`: of each, the latest value
+    that is at most `tolerance_hours` older. A chain's TVL counts for each of its pairs, so one pass over
+    (pair, day) finds all four."""
     of_pairs = tvl.join(pair_chain.select("pair", "chain"), ["chain"], "inner")
     known = {"sentiment_score": sentiment, "tvl_norm": of_pairs, "funding_rate_z": funding_z, "oi_change": oi}
     rights = [Right(df.select("pair", F.col("available_at").alias(f"_{name}_at"), name), f"_{name}_at", [name])
               for name, df in known.items()]
-    out = asof_join_many(base, rights, ["pair"], "available_at", tolerance_seconds=tol)
-    return out.select("pair", "open_time", "available_at", "open", "high", "low", "close", "volume", *FEATURES)
+    return asof_join_many(rows, rights, ["pair"], "available_at", tolerance_seconds=tolerance_hours * 3600).select(*rows.columns, *FEATURES)
+
+
+def feature_matrix(bars: DataFrame, sentiment: DataFrame, tvl: DataFrame, funding_z: DataFrame,
+                   oi: DataFrame, pair_chain: DataFrame, tolerance_hours: float = 24) -> DataFrame:
+    """One row per final bar with its four features, as known at the bar's close."""
+    base = bars.select("pair", "open_time", "available_at", "open", "high", "low", "close", "volume")
+    return with_features(base, sentiment, tvl, funding_z, oi, pair_chain, tolerance_hours)

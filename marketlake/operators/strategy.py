@@ -171,6 +171,16 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
                                              "mean_return", _profit_factor())
 
 
+def compare_outcomes(live: DataFrame, backtest: DataFrame) -> DataFrame:
+    """Entries of a live run and of a backtest side by side, also those that only one of them has."""
+    def side(outcomes: DataFrame, name: str) -> DataFrame:
+        return outcomes.where(F.col("exit_reason") != "censored").select(
+            "pair", "signal_date", F.struct("exit_date", "exit_reason").alias(f"_{name}"), F.col("return_ratio").alias(f"{name}_return"))
+    both = side(live, "live").join(side(backtest, "backtest"), ["pair", "signal_date"], "full")
+    return both.select("pair", "signal_date", F.col("_live").isNotNull().alias("in_live"), F.col("_backtest").isNotNull().alias("in_backtest"),
+                       "live_return", "backtest_return", F.coalesce(F.col("_live") == F.col("_backtest"), F.lit(False)).alias("same_exit"))
+
+
 SETTING = ("fast", "slow", "stoploss", "roi")
 
 

@@ -22,14 +22,19 @@ def walk_forward_splits(spark: SparkSession, root: str) -> DataFrame:
     return md.walk_forward_splits(_features(spark, root, run_dir(spark, "walk_forward_splits")))
 
 
-def _scores(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _folds(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Features, splits, and the folds' complete rows from a table partitioned by fold and role."""
     features = _features(spark, root, out)
     splits = md.walk_forward_splits(features)
     splits.write.mode("overwrite").parquet(f"{out}/splits")
     splits = spark.read.parquet(f"{out}/splits")
     rows = md.fold_rows(splits, features)
     store.write_table(rows, f"{out}/folds", ["fold", "role"])
-    rows = store.read_table(spark, f"{out}/folds", schema=rows.schema).select(*rows.columns)
+    return features, splits, store.read_table(spark, f"{out}/folds", schema=rows.schema).select(*rows.columns)
+
+
+def _scores(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    features, splits, rows = _folds(spark, root, out)
     md.walk_forward_scores(rows).write.mode("overwrite").parquet(f"{out}/scores")
     return features, splits, spark.read.parquet(f"{out}/scores")
 
@@ -42,8 +47,28 @@ def walk_forward_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def walk_forward_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-fold window, rows used and out-of-sample error of the walk-forward scores."""
-    features, splits, scores = _scores(spark, root, run_dir(spark, "walk_forward_metrics"))
-    return md.walk_forward_metrics(splits, scores, features)
+    out = run_dir(spark, "walk_forward_metrics")
+    features, splits, scores = _scores(spark, root, out)
+    return md.walk_forward_metrics(splits, scores, features, f"{out}/ranks")
+
+
+def walk_forward_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """Tree depth and boosting rounds chosen anew for each fold by how they did in earlier folds. The scores of
+    the chosen settings are written beside the report."""
+    out = run_dir(spark, "walk_forward_tuning")
+    features, splits, rows = _folds(spark, root, out)
+    scores = md.scores_by_setting(rows, f"{out}/tried")
+    md.choose_settings(scores, splits, md.first_midnight(features)).write.parquet(f"{out}/settings")
+    report = spark.read.parquet(f"{out}/settings")
+    chosen = report.where("chosen").select("fold", "depth", "rounds")
+    scores.join(chosen, ["fold", "depth", "rounds"], "left_semi").write.parquet(f"{out}/scores")
+    return report
+
+
+def score_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Whether higher model scores go with higher returns: mean return per fold and tenth of the scores."""
+    _, splits, scores = _scores(spark, root, run_dir(spark, "score_deciles"))
+    return md.score_deciles(scores, splits)
 
 
 def live_scores(spark: SparkSession, root: str, train_days: int = md.WALK_FORWARD_DAYS) -> DataFrame:
@@ -59,9 +84,7 @@ def live_scores(spark: SparkSession, root: str, train_days: int = md.WALK_FORWAR
     first = md.first_midnight(features)
     start = first + max(1, (span - first) // window) * window
     until = F.timestamp_seconds(F.lit(start))
-    known = F.unix_seconds("available_at") + 3600 <= start
-    train = md.with_label(features).where(F.col("label").isNotNull() & (F.unix_seconds("open_time") >= start - window) & known)
-    model = md.fit_fold(train)
+    model = md.fit_fold(md.training_rows(features, start, train_days))
     fresh = features.where(F.col("open_time") >= until)
     for f in FEATURES:
         fresh = fresh.where(F.col(f).isNotNull())

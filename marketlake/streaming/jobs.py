@@ -28,6 +28,7 @@ from marketlake.operators import klines as kl
 from marketlake.operators import strategy as st
 from marketlake.plans.ingestion import SNAPSHOT_SCHEMA
 from marketlake.plans.market import BAR_SCHEMA, CANDLE_SCHEMA, merge_downloads, read_bars, write_bars
+from marketlake.plans.strategy import signal_outcomes
 from marketlake.session import run_dir
 from marketlake.settings import DEFAULT_CHAINS, FAST_SPAN, MINIMAL_ROI, SLOW_SPAN, STOPLOSS
 from marketlake.sources import store
@@ -260,21 +261,27 @@ def outcome_stream(signals: DataFrame, roi: float = MINIMAL_ROI[0], stoploss: fl
         "waiting string", "append", GroupStateTimeout.NoTimeout)
 
 
+def start_live_signals(spark: SparkSession, ticks: DataFrame, out: str, trigger: str) -> list[StreamingQuery]:
+    """Two queries that run at the same time: trades become closed candles in `out/candles`, and
+    candles crossover signals in `out/signals`."""
+    for table in ("candles", "signals"):
+        store.make_folder(spark, f"{out}/{table}")
+    candles = start_stream_candles(ticks, f"{out}/candles", f"{out}/checkpoint-candles", trigger=trigger)
+    closed = spark.readStream.schema(CANDLE_SCHEMA).parquet(f"{out}/candles")
+    return [candles, start_signal_stream(closed, "date", f"{out}/signals", f"{out}/checkpoint-signals", trigger,
+                                         carry=("open", "high", "low"))]
+
+
 def start_live_run(spark: SparkSession, ticks: DataFrame, out: str, trigger: str = "1 minute") -> list[StreamingQuery]:
     """The live run with the crossover strategy: three queries that run at the same time, each
     reading the table that the one before it appends to. Trades become closed candles in
     `out/candles`, candles signals in `out/signals`, and signals outcomes in `out/outcomes`.
     Called again with the same `out`, every query goes on where it stopped."""
-    for table in ("candles", "signals"):
-        store.make_folder(spark, f"{out}/{table}")
-    candles = start_stream_candles(ticks, f"{out}/candles", f"{out}/checkpoint-candles", trigger=trigger)
-    closed = spark.readStream.schema(CANDLE_SCHEMA).parquet(f"{out}/candles")
-    signals = start_signal_stream(closed, "date", f"{out}/signals", f"{out}/checkpoint-signals", trigger,
-                                  carry=("open", "high", "low"))
+    running = start_live_signals(spark, ticks, out, trigger)
     outcomes = (outcome_stream(spark.readStream.schema(SIGNAL_SCHEMA).parquet(f"{out}/signals"))
                 .writeStream.format("parquet").option("path", f"{out}/outcomes")
                 .option("checkpointLocation", f"{out}/checkpoint-outcomes").outputMode("append"))
-    return [candles, signals, with_trigger(outcomes, trigger).start()]
+    return [*running, with_trigger(outcomes, trigger).start()]
 
 
 def run_live(spark: SparkSession, ticks: DataFrame, out: str) -> DataFrame:
@@ -294,6 +301,11 @@ def live_signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return run_live(spark, stream_table(spark, root, "ticks"), run_dir(spark, "live_signal_outcomes"))
 
 
+def live_backtest_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the live run, on candles made from trades, entered and left as the backtest on exchange bars."""
+    return st.compare_outcomes(live_signal_outcomes(spark, root), signal_outcomes(spark, root))
+
+
 def stream_signals(spark: SparkSession, root: str) -> DataFrame:
     """Crossover signals computed incrementally over the final bar table read as a stream."""
     out = run_dir(spark, "stream_signals")

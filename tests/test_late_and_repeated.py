@@ -77,7 +77,7 @@ def test_short_training_windows_and_constant_scores(spark):
     age = F.floor((F.unix_seconds("open_time") - int((DAY - dt.datetime(1970, 1, 1)).total_seconds())) / 86400) - 10 * F.col("fold")
     assert [tuple(r) for r in splits.agg(F.min(age), F.max(age)).collect()] == [(0, 4)]
     scores = spark.createDataFrame([(1, 0.5, 1.0), (1, 0.5, 2.0), (2, 1.0, 5.0), (2, 3.0, 7.0)], "fold int, x double, y double")
-    found = {r["fold"]: r["rank_corr"] for r in md.spearman(scores, "fold", "x", "y").collect()}
+    found = {r["fold"]: r["rank_corr"] for r in md.spearman(scores, "fold", "x", "y", tempfile.mkdtemp(prefix="ranks-") + "/new").collect()}
     assert found[1] is None and abs(found[2] - 1) < 1e-12
 
 
