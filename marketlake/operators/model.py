@@ -77,10 +77,11 @@ def _complete(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _settled(rows: DataFrame) -> DataFrame:
-    """The rows in an order of their own, however they were stored: sums of doubles depend on the
-    order, and a tree's splits on the sums."""
-    return rows.repartition(rows.count() // ROWS_IN_TASK + 1, "pair", "open_time").sortWithinPartitions("pair", "open_time")
+def _settled(rows: DataFrame, *values: str) -> DataFrame:
+    """These values of the rows in an order of their own, however the rows were stored: sums of doubles
+    depend on the order, and a tree's splits on the sums."""
+    rows = rows.select(*values)
+    return rows.repartition(rows.count() // ROWS_IN_TASK + 1, *values).sortWithinPartitions(*values)
 
 
 def fit_fold(train: DataFrame, features: Sequence[str] = FEATURES, seed: int = 42, max_iter: int = 20,
@@ -90,7 +91,7 @@ def fit_fold(train: DataFrame, features: Sequence[str] = FEATURES, seed: int = 4
     assembler = VectorAssembler(inputCols=list(features), outputCol="_x")
     gbt = GBTRegressor(featuresCol="_x", labelCol="label", predictionCol="score", seed=seed,
                        maxIter=max_iter, maxDepth=max_depth)
-    return Pipeline(stages=[assembler, gbt]).fit(_settled(_complete(train, features)))
+    return Pipeline(stages=[assembler, gbt]).fit(_settled(_complete(train, features), *features, "label"))
 
 
 def fold_rows(splits: DataFrame, features_df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.columns import epoch_ms, hour_start, utc_day
+from marketlake.functions.columns import epoch_ms, hour_start, utc_day, utc_month
 from marketlake.operators import ingest as ing
 from marketlake.operators import tvl
 from marketlake.session import run_dir
@@ -33,6 +33,7 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("tvl_usd", T.DoubleType()),
     T.StructField("source", T.StringType()),
 ])
+LOG_SCHEMA = T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("month", T.DateType())])
 
 
 def write_snapshots(df: DataFrame, path: str) -> None:
@@ -86,10 +87,13 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, out: str,
     outcomes.write.parquet(run)
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(run)
     write_snapshots(ing.to_snapshots(outcomes), f"{out}/snapshots")
-    new = outcomes.dropDuplicates(["payload_id", "chain"])
+    new = outcomes.dropDuplicates(["payload_id", "chain"]).withColumn("month", utc_month("fetched_at"))
     if store.exists(spark, log):
-        new = new.join(spark.read.schema(OUTCOME_SCHEMA).parquet(log).select("payload_id", "chain"), ["payload_id", "chain"], "left_anti")
-    new.select(*OUTCOME_SCHEMA.names).write.mode("append").parquet(log)
+        # A payload keeps its time, so a copy can only be logged in the months of this run's polls.
+        months = [r["month"] for r in new.select("month").distinct().collect()]
+        logged = store.read_table(spark, log, schema=LOG_SCHEMA, where={"month": months})
+        new = new.join(logged.select("payload_id", "chain"), ["payload_id", "chain"], "left_anti")
+    store.write_table(new.select(*OUTCOME_SCHEMA.names, "month"), log, ["month"])
     return store.read_table(spark, f"{out}/snapshots", schema=SNAPSHOT_SCHEMA).select(*ing.SNAPSHOT_COLUMNS)
 
 

@@ -66,11 +66,16 @@ def candle_build(spark: SparkSession, root: str) -> DataFrame:
 def backfill_candles(spark: SparkSession, ticks: DataFrame, late: DataFrame, path: str, staging: str) -> int:
     """Recompute the bars touched by `late` ticks from all their ticks and upsert them
     into the candle table at `path`; other bars are not rewritten. Returns the number
-    of rewritten day partitions. Repeating it with the same late ticks changes nothing."""
+    of rewritten day partitions. Repeating it with the same late ticks changes nothing.
+
+    Deliveries of a trade that are stamped at most a day apart are settled together, so a late copy
+    doesn't displace the one received first. Ticks of other days aren't read."""
     touched = late.select("pair", cdl.hour_start("ts").alias("date")).distinct()
-    # Deliveries of one trade are settled over all ticks first, so a late copy never
-    # displaces the copy received first, wherever its bar lies.
-    affected = cdl.unique_trades(ticks).join(touched, ["pair", "date"], "left_semi")
+    first = F.lit(touched.agg(F.min("date")).first()[0]).cast("timestamp")
+    days = touched.select("pair", F.explode(F.sequence(F.date_sub("date", 1), F.date_add("date", 1))).alias("_day")).distinct()
+    near = ticks.where(F.col("ts") >= first - F.expr("INTERVAL 2 DAYS")).withColumn("_day", utc_day("ts"))
+    near = near.join(days, ["pair", "_day"], "left_semi")
+    affected = cdl.unique_trades(near).join(touched, ["pair", "date"], "left_semi")
     fresh = cdl.bars_from_trades(affected).withColumn("day", utc_day("date"))
     return store.upsert(spark, path, fresh, ["pair", "date"], ["day"], staging, CANDLE_SCHEMA)
 
