@@ -1,11 +1,12 @@
 """Personal data in texts: known formats, and identifiers that their context gives away.
 
-Regular expressions find e-mail addresses, IP addresses, card numbers and phone numbers. These
-seed a bootstrapped extraction: the words before and after an identifier are its lexical patterns,
+Regular expressions find e-mail addresses, IP addresses, card numbers and phone numbers, and
+assignments give away secrets. These seed a bootstrapped extraction: the words before and after an identifier are its lexical patterns,
 and patterns and identifiers form a graph. In each round, the identifiers trusted so far give new
 patterns, a pattern's confidence is the share of its occurrences that stand beside trusted
 identifiers, and an identifier that no format knows is trusted as much as the best pattern beside
-it. Identifiers beside confident patterns are reported too.
+it. Rounds go on until the confidence of patterns settles. Identifiers beside confident patterns are
+reported too.
 
 Everything is built from DataFrame functions. Only texts with a digit or an at sign are searched for
 identifiers, and the graph holds these only; how often a pattern occurs is counted in all texts.
@@ -25,12 +26,18 @@ FORMATS = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Other identifiers that a context may give away: runs with at least this many digits.
+#: Other identifiers that a context may give away are runs with at least this many digits. Fewer are mostly
+#: years, prices and counts.
 DIGITS = 5
 _IN_RUN = "A-Za-z0-9@._%+-"
-OTHER = rf"(?<![{_IN_RUN}])(?:[A-Za-z@._%+-]*+[0-9]){{{DIGITS}}}[{_IN_RUN}]*+"
-#: Different trusted identifiers that a pattern needs, its least confidence, and the rounds.
-SUPPORT, CONFIDENCE, ROUNDS = 3, 0.5, 3
+#: What stands before a secret that is assigned to a name.
+ASSIGNED = (r"(?i)(?:token|secret|passw(?:or)?d|passphrase|(?:api|access|private)[_ -]?key)[\"']?"
+            r"\s{0,3}[:=]{1,2}\s{0,3}[\"']?$")
+#: Different trusted identifiers that a pattern needs, its least confidence, and the growth of all patterns'
+#: confidence together below which they have settled.
+SUPPORT, CONFIDENCE, SETTLED = 3, 0.5, 0.001
+#: Characters before and after an identifier in which the next word is looked for; longer words are no context.
+REACH_BEFORE, REACH_AFTER = 40, 60
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -71,24 +78,34 @@ def known_formats(text: Column) -> Column:
     return F.array_sort(F.concat(*(_spans(text, place, kind, pattern) for place, (kind, pattern) in enumerate(FORMATS.items()))))
 
 
+def _before(text: Column, start: Column) -> Column:
+    low = F.greatest(start - REACH_BEFORE, F.lit(0))
+    return F.substr(text, low + 1, start - low)
+
+
 def _word_before(text: Column, start: Column) -> Column:
-    low = F.greatest(start - 40, F.lit(0))
     # Brackets and the like are no words of their own.
-    return F.lower(F.regexp_extract(F.substr(text, low + 1, start - low), r"(\S*[\p{L}\p{N}]\S*)[^\p{L}\p{N}]*$", 1))
+    return F.lower(F.regexp_extract(_before(text, start), r"(\S*[\p{L}\p{N}]\S*)[^\p{L}\p{N}]*$", 1))
 
 
 def _word_after(text: Column, stop: Column) -> Column:
-    return F.lower(F.regexp_extract(F.substr(text, stop + 1, F.lit(60)), r"^\S{0,20}\s{1,9}(\S{1,30})(?!\S)", 1))
+    return F.lower(F.regexp_extract(F.substr(text, stop + 1, F.lit(REACH_AFTER)), r"^\S{0,20}\s{1,9}(\S{1,30})(?!\S)", 1))
+
+
+def other_identifiers(digits: int) -> str:
+    """Pattern of runs of letters, digits and marks with at least so many digits."""
+    return rf"(?<![{_IN_RUN}])(?:[A-Za-z@._%+-]*+[0-9]){{{digits}}}[{_IN_RUN}]*+"
 
 
-def _identifiers(texts: DataFrame) -> DataFrame:
+def _identifiers(texts: DataFrame, digits: int) -> DataFrame:
     """(row, copies, start, place, kind, stop, value, before, after) for each known or other identifier."""
     rows = stage(texts.select("row", "copies", "text", known_formats(F.col("text")).alias("spans")), "private_data")
 
     def apart(m: Column) -> Column:
         return ~F.exists("spans", lambda s: (s["start"] < m["stop"]) & (m["start"] < s["stop"]))
-    other = F.transform(F.filter(matches(F.col("text"), OTHER), apart), lambda m: F.struct(
-        m["start"].alias("start"), F.lit(len(FORMATS)).alias("place"), F.lit(None).cast("string").alias("kind"),
+    other = F.transform(F.filter(matches(F.col("text"), other_identifiers(digits)), apart), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(len(FORMATS)).alias("place"),
+        F.when(_before(F.col("text"), m["start"]).rlike(ASSIGNED), F.lit("secret")).alias("kind"),
         m["stop"].alias("stop"), m["value"].alias("value")))
     each = rows.select("row", "copies", "text", F.explode(F.concat("spans", other)).alias("x"))
     return stage(each.select("row", "copies", "x.*", _word_before(F.col("text"), F.col("x.start")).alias("before"),
@@ -110,12 +127,15 @@ def _discovered(docs: DataFrame, text_col: str, found: DataFrame) -> DataFrame:
     edges = stage(edges.join(patterns, "pattern"), "private_data")
     certain = F.max(F.col("known").isNotNull().cast("double"))
     trust = edges.groupBy("value").agg(F.max("known").alias("kind"), certain.alias("trust"))
-    for _ in range(ROUNDS):
+    reached, grown = 0.0, 1.0
+    while grown > SETTLED:  # trust never falls, so confidence only grows, and to 1 for each pattern at most
         trusted = F.col("trust") >= CONFIDENCE
         scores = edges.join(trust, "value").groupBy("pattern").agg(
-            F.count_if(trusted).alias("support"), F.mode(F.when(trusted, F.col("kind"))).alias("guess"),
+            F.count_if(trusted).alias("support"), F.mode(F.when(trusted, F.col("kind")), deterministic=True).alias("guess"),
             (F.sum(F.col("n") * F.col("trust")) / F.max("occurrences")).alias("confidence"))
         scores = stage(scores.where(F.col("support") >= SUPPORT).select("pattern", F.struct("confidence", "guess").alias("score")), "private_data")
+        total = scores.agg(F.sum("score.confidence")).first()[0] or 0.0
+        reached, grown = total, total - reached
         trust = edges.join(scores, "pattern", "left").groupBy("value").agg(
             F.coalesce(F.max("known"), F.max("score")["guess"]).alias("kind"),
             F.greatest(certain, F.max("score")["confidence"]).alias("trust"))
@@ -135,9 +155,10 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
-def find_private_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """All columns of `docs` with `base_spans` (known formats) and `spans` (these and the discovered
-    ones), which replace columns of these names.
+def find_private_data(docs: DataFrame, text_col: str = "text", digits: int = DIGITS) -> DataFrame:
+    """All columns of `docs` with `base_spans` (known formats) and `spans` (these, assigned secrets and what
+    contexts give away), which replace columns of these names. Only runs with at least `digits` digits can
+    be secrets or be given away.
 
     Spans are (start, place, kind, stop, value) in ascending order; places in the text count
     characters, and `stop` is exclusive. Null and empty texts have none. Equal texts have
@@ -145,7 +166,7 @@ def find_private_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c not in ("base_spans", "spans")]
     texts = docs.where(F.col(text_col).rlike("[0-9@]")).select(F.xxhash64(text_col).alias("row"), F.col(text_col).alias("text"))
     texts = texts.groupBy("row").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    found = _identifiers(texts)
+    found = _identifiers(texts, digits)
     new = _discovered(docs, text_col, found)
     everything = found.where("kind is not null").select("row", "start", "place", "kind", "stop", "value").unionByName(new)
     span = F.struct("start", "place", "kind", "stop", "value")

@@ -194,6 +194,28 @@ def test_context_gives_away_unknown_identifiers(spark):
     assert private_data.find_private_data(empty_documents(spark)).count() == 0
 
 
+def test_assigned_secrets_are_found_and_give_away_others(spark, odd):
+    # The tokens in these documents are made up.
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text")
+    found = {r["doc_id"]: r for r in private_data.find_private_data(docs).where("text IS NOT NULL").collect()}
+    secrets = {(i, m.start(1), m.end(1)) for i, r in found.items() for m in re.finditer(r'token = "([0-9a-f]{40})"', r["text"])}
+    assert len(secrets) >= 10
+    assert secrets <= {(i, s["start"], s["stop"]) for i, r in found.items() for s in r["spans"] if s["kind"] == "secret"}
+    assert all([tuple(s) for s in r["base_spans"]] == plain_spans(r["text"]) for r in found.values())
+    texts = [f"api_key = 'ab{k}123456cd' used" for k in range(10, 16)] + ["the api_key ef99887766 leaked", "order 99887755 sent"]
+    rows = private_data.find_private_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r["text"]: [s["kind"] for s in r["spans"]] for r in rows} == {t: [] if t.startswith("order") else ["secret"] for t in texts}
+
+
+def test_discoveries_go_on_until_none_is_left(spark):
+    # Made-up numbers. Each word leads to the next one by numbers that stand beside both.
+    texts = [f"phone: +1 (555) 010-00{k}{k} x{k}" for k in range(10, 40)]
+    for step, (known, new) in enumerate(zip(["phone:", "aa", "bb", "cc", "dd", "ee"], ["aa", "bb", "cc", "dd", "ee", "ff"])):
+        texts += [f"{word} 7{step}5010{k} y{step}{k}{word[0]}" for k in range(10, 20) for word in (known, new)]
+    rows = private_data.find_private_data(spark.createDataFrame([(t,) for t in [*texts, "ff 123456789 last"]], "text string")).collect()
+    assert all([s["kind"] for s in r["spans"]] == ["phone"] for r in rows)
+
+
 def test_found_identifiers_lead_to_further_ones(spark):
     # Made-up numbers. "rueckruf" and "anrufen" never stand beside a known format.
     texts = [f"phone: +1 (555) 010-00{k}{k} w{k}" for k in range(10, 19)]
