@@ -347,9 +347,13 @@ def stream_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- latest TVL
 
+LATEST_SCHEMA = "source string, chain string, fetched_at timestamp, tvl_usd double, polls long, batch long"
+
+
 def start_tvl_latest(payloads: DataFrame, out: str, checkpoint: str, trigger: str | None = HOURLY) -> StreamingQuery:
-    """Keep (source, chain) -> latest valid TVL and poll count in state, and rewrite the
-    current table after every batch. Copies of a payload are dropped however late they come:
+    """Keep (source, chain) -> latest valid TVL and poll count in state, and write the current table
+    after every batch, as a new partition that `read_tvl_latest` then reads. Readers never meet a table
+    half written; older partitions can go at any time. Copies of a payload are dropped however late they come:
     the ids kept for that are one per poll."""
     unique = payloads.dropDuplicates(["payload_id"])
     panel = ing.chain_panel_rows(unique)
@@ -359,19 +363,26 @@ def start_tvl_latest(payloads: DataFrame, out: str, checkpoint: str, trigger: st
               .select("source", "chain", "r.fetched_at", "r.tvl_usd", "polls"))
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        store.replace_partitions(batch.withColumn("batch", F.lit(batch_id).cast("long")), out, ["batch"])
 
     writer = (latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(rewrite))
     return with_trigger(writer, trigger).start()
 
 
+def read_tvl_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest table that `start_tvl_latest` has written to `path`."""
+    tables = spark.read.schema(LATEST_SCHEMA).parquet(path)
+    newest = tables.agg(F.max("batch")).first()[0]
+    return tables.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
 def stream_tvl_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid TVL per source and chain, kept by a stateful stream over the payloads."""
     out = run_dir(spark, "stream_tvl_latest")
     run_to_end(start_tvl_latest(stream_table(spark, root, "payloads"), f"{out}/latest", f"{out}/checkpoint",
                           trigger=None))
-    return spark.read.parquet(f"{out}/latest")
+    return read_tvl_latest(spark, f"{out}/latest")
 
 
 # ---------------------------------------------------------------- kline merge

@@ -49,7 +49,7 @@ def test_latest_tvl_counts_old_payloads(spark):
     batches = [[poll(1, at(100), 1)], [poll(2, at(200), 2)], [poll(3, at(1), 3), poll(1, at(100), 1)], [poll(4, at(150), 4)]]
     land(spark, f"{work}/in", batches, "payload_id long, source string, fetched_at timestamp, http_status int, body string")
     sj.run_to_end(sj.start_tvl_latest(stream_folder(spark, f"{work}/in", "payloads", max_files=1), f"{work}/out", f"{work}/ckpt", trigger=None))
-    (row,) = spark.read.parquet(f"{work}/out").collect()
+    (row,) = sj.read_tvl_latest(spark, f"{work}/out").collect()
     assert (row["polls"], row["tvl_usd"]) == (4, 2.0)
 
 
