@@ -138,7 +138,7 @@ class WordEncoder:
 
 def _encoder(path: str) -> tuple[WordEncoder, PieceCache]:
     words = WordEncoder(path)
-    return words, PieceCache(words.encode)
+    return words, PieceCache(words.encode, words.added)
 
 
 def encode_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,7 +151,7 @@ def encode_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
         words, cache = keep(("own", tokenizer), lambda: _encoder(tokenizer))
         for batch in batches:
             for a, b in slices(batch.column(1), 1 << 22):
-                ids = cache.ids(batch.column(1).slice(a, b - a).to_pylist())
+                ids = cache.ids(batch.column(1).slice(a, b - a))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(ids, pa.binary()),
                                                   pa.array(map(words.decode, ids), pa.string())], names=["id", "ids", "decoded"])
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "id long, ids binary, decoded string")

@@ -141,8 +141,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
         for batch in batches:
             for a, b in slices(batch.column(1), room // 2):
                 rows = []
-                for doc, ids in zip(batch.column(0).slice(a, b - a).to_pylist(),
-                                    cache.ids(batch.column(1).slice(a, b - a).to_pylist())):
+                for doc, ids in zip(batch.column(0).slice(a, b - a).to_pylist(), cache.ids(batch.column(1).slice(a, b - a))):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at:at + 4 * capacity]

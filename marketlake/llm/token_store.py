@@ -47,8 +47,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
         number, size, ids, owners = 0, 0, [], []
         for batch in batches:
             for a, b in slices(batch.column(1), 1 << 22):
-                for doc, tokens in zip(batch.column(0).slice(a, b - a).to_pylist(),
-                                       cache.ids(batch.column(1).slice(a, b - a).to_pylist())):
+                for doc, tokens in zip(batch.column(0).slice(a, b - a).to_pylist(), cache.ids(batch.column(1).slice(a, b - a))):
                     ids.append(tokens + end)
                     owners.append(doc)
                     size += len(tokens) // 4 + 1

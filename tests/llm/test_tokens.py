@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,7 +19,7 @@ from tests.llm.samples import ODD_TEXTS, empty_documents, odd_documents
 
 def odd_texts():
     pick = random.Random(5)
-    letters = " \n\t\x1c aAbéÉs'tre1!?<|>中\U0001f600́"
+    letters = " \n\t\x1c\x85 aAbéÉ×İжs'tre1!?_<|>中\U0001f600́"
     made = ["".join(pick.choice(letters) for _ in range(pick.randint(1, 30))) for _ in range(3000)]
     return [t or "" for t in ODD_TEXTS] + made + ["x <|endoftext|>y<|startoftext|>", "a  b \n\n c ", " don't  we'll"]
 
@@ -27,13 +28,13 @@ def odd_texts():
 def test_pieces_encode_like_whole_texts(name):
     texts, path = odd_texts(), tokenizer_file(name)
     whole = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
-    assert pieces.library_encoder(path).ids(texts) == whole
+    assert pieces.library_encoder(path).ids(pa.array(texts)) == whole
 
 
 def test_own_encoding_and_decoding_match_the_library():
     texts, path = odd_texts(), tokenizer_file("word_bpe_49k.json")
     library, own = Tokenizer.from_file(path), bpe.WordEncoder(path)
-    found = pieces.PieceCache(own.encode).ids(texts)
+    found = pieces.PieceCache(own.encode, own.added).ids(pa.array(texts))
     for text, ids in zip(texts, found):
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == expected
