@@ -5,8 +5,12 @@ like count as empty. The text lengths of `WINDOW` consecutive lines are summed a
 the sums surge where a part of the article begins and dive to zero where it ends. All stretches
 between a surge and its dive are the article, since adverts and the like can split it.
 
-An article or main element is a hint: text outside it counts less, links inside it count as text,
-and a short stretch stays with a surge in the same element.
+An article or main element is a hint: text outside it counts less and must be much longer than all
+text in such elements, links inside it count as text, and a short stretch stays with a surge in
+the same element.
+
+Forms are no article text, unless one wraps the page: it holds parts of the page's structure, or
+all text there is.
 """
 
 from __future__ import annotations
@@ -25,8 +29,10 @@ WINDOW = 3
 SURGE, SHARE = 80, 0.2
 #: How many characters outside an article element count as one inside it.
 OUTSIDE = 4
+#: How many times as long as all text in article elements a stretch outside must be.
+LONGER = 8
 #: Elements that never hold article text.
-SKIPPED = frozenset("""head title script style noscript template nav header footer aside form button select option textarea label
+SKIPPED = frozenset("""head title script style noscript template nav header footer aside button select option textarea label
     menu dialog iframe object embed svg canvas audio video map""".split())
 #: Elements that go on with the line they stand in.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rb rp rt s samp small span
@@ -40,6 +46,8 @@ MARKS = frozenset("""ad ads advert advertisement advertising adverts alert banne
 #: Words that take such a mark back, as in "no-sidebar" or "article-header".
 CONTENT = frozenset("article body content entry has main no post story text with without".split())
 ROOTS = frozenset(["article", "main"])
+#: Elements that a form holds only if it wraps the page.
+STRUCTURE = ROOTS | {"nav", "footer"}
 
 
 def _is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -62,6 +70,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int] | None] = []
         self.open: list[tuple[str, bool]] = []  # elements and whether they begin a skipped part
         self.skipping = self.links = self.articles = self.element = 0
+        self.forms: list[tuple[int, int]] = []  # for each open form: elements around it, first line
+        self.formed: list[tuple[str, int, int] | None] = []  # lines of closed forms
         self.parts: list[str] = []
         self.linked = 0
 
@@ -78,16 +88,20 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             while self.open:
-                self._close()
+                self.close_element()
         if tag not in INLINE:
             self.end_line()
             if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
-                self._close()
+                self.close_element()
         if tag in VOID:
             return
         skipped = tag in SKIPPED or tag not in ("html", "body") and _is_marked(tag, attrs)
-        if skipped and not self.skipping:
+        if (skipped or tag == "form") and not self.skipping:
             self.gap()
+            if not skipped:
+                self.forms.append((len(self.open), len(self.lines)))
+        if tag in STRUCTURE:
+            self.forms.clear()
         self.open.append((tag, skipped))
         self.skipping += skipped
         self.links += tag == "a"
@@ -97,8 +111,13 @@ class _Lines(HTMLParser):
                 self.element += 1
             self.articles += 1
 
-    def _close(self) -> None:
+    def close_element(self) -> None:
         tag, skipped = self.open.pop()
+        if self.forms and self.forms[-1][0] == len(self.open):
+            self.end_line()
+            first = self.forms.pop()[1]
+            self.formed += self.lines[first:]
+            del self.lines[first:]
         if tag in ROOTS and not self.skipping:
             self.end_line()
             self.articles -= 1
@@ -112,8 +131,8 @@ class _Lines(HTMLParser):
             self.end_line()
         if any(name == tag for name, _ in self.open):
             while self.open[-1][0] != tag:
-                self._close()
-            self._close()
+                self.close_element()
+            self.close_element()
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
@@ -127,7 +146,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
+    while parser.open:
+        parser.close_element()
     lines = parser.lines
+    if not any(lines) and sum(line[1] for line in parser.formed if line) >= SURGE:
+        lines = parser.formed
     lengths = np.array([(len(line[0]) if line[2] else line[1]) if line else 0 for line in lines], np.int64)
     filled = np.flatnonzero(lengths)
     if not len(filled):
@@ -137,9 +160,10 @@ def main_text(html: str | None) -> str:
     sums = np.convolve(lengths * weights, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # of a line and those after it
     edges = np.diff(np.concatenate([[0], sums > 0, [0]]).astype(np.int8))
     starts, dives = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    surges = np.maximum.reduceat(sums, starts) >= min(SURGE * OUTSIDE, SHARE * sums.max())
     sizes, first = np.add.reduceat(lengths, starts), filled[np.searchsorted(filled, starts)]
     element = elements[first]
+    surges = np.maximum.reduceat(sums, starts) >= min(SURGE * OUTSIDE, SHARE * sums.max())
+    surges &= (element > 0) | (sizes > LONGER * sizes[element > 0].sum())
     out: list[tuple[str, int, int] | None] = []
     last = None
     for k in np.flatnonzero(surges | (element > 0) & np.isin(element, element[surges])):

@@ -39,6 +39,23 @@ def test_article_element_is_only_a_hint():
     assert main_text(f"<div>Some words about this site</div><article><p>{text}</p></article>") == text.strip()
 
 
+def test_short_article_beside_unmarked_text():
+    text = "A short article says what is new in one sentence, and then it ends before a reader has to scroll."
+    comment = "A reader answers at length and tells of their own views. " * 8  # made up for the test
+    assert main_text(f"<article><p>{text}</p></article><div>{comment}</div><div>Copyright, all rights reserved by the owner</div>") == text
+
+
+def test_forms_that_wrap_the_page_or_do_not():
+    text = "The text of the page stands in the form that wraps all of it. " * 3
+    login = "<form><p>Sign in to read on, with the name and the password that you chose when you joined us.</p></form>"
+    menu = "<nav>Home</nav>"
+    assert main_text(f"<body><form>{menu}<article><p>{text}</p></article><input><button>Go</button></form>") == text.strip()
+    assert main_text(f"<form>{menu}<div><p>{text}</p></div></form>") == text.strip()
+    assert main_text(f"<form><div><p>{text}</p></div></form>") == text.strip()
+    assert main_text(f"<p>{text}</p>{login}<p>{text}</p>") == text + text.strip()
+    assert main_text(f"<p>{text}</p>{login[:-7]}") == text.strip()
+
+
 def test_odd_pages(spark):
     assert [main_text(t) for t in (None, "", "plain", "<p", "&lt;", "<nav>x", "<article>cut o")] == ["", "", "plain", "<p", "<", "", "cut o"]
     pages = spark.createDataFrame([(1, None, "own"), (1, "<p>a", "own"), (2, "<p>" + "b " * 50000, "own")], "page_id long, html string, text string")
