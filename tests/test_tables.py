@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import candles as cdl
 from marketlake.operators import model as md
 from marketlake.plans import features, ingestion, market
+from marketlake.sources import store
 from marketlake.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
@@ -50,6 +51,29 @@ def test_feature_refresh_equals_full_matrix_and_second_refresh_changes_nothing(s
     assert files(f"{out}/f") == after
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Lets tasks be small, so that many little folders are written side by side."""
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(key, "1b")
+    yield
+    spark.conf.unset(key)
+
+
+def test_one_upsert_reaches_many_partitions(spark, small_tasks):
+    out = tempfile.mkdtemp(prefix="many-")
+    pair = F.when(F.col("id") < 500, F.concat(F.lit("P'"), F.col("id"), F.lit("/USD")))
+    rows = spark.range(501).select("id", pair.alias("pair"), F.lit("2025-04-01").cast("date").alias("month"))
+    stored = rows.where("id > 490").withColumn("id", F.col("id") + 1000)
+    untouched = stored.limit(1).withColumn("month", F.lit("2025-03-01").cast("date"))
+    store.write_table(stored.unionAll(untouched), f"{out}/t", ["pair", "month"])
+    march = {f for f in files(f"{out}/t") if "month=2025-03-01" in f}
+    assert store.upsert(spark, f"{out}/t", rows, ["id", "month"], ["pair", "month"], f"{out}/s", rows.schema) == 501
+    got = store.read_table(spark, f"{out}/t", schema=rows.schema).collect()
+    assert sorted(map(str, got)) == sorted(map(str, rows.unionAll(stored).unionAll(untouched).collect()))
+    assert march and march <= files(f"{out}/t")
+
+
 def test_features_use_nothing_known_later(spark, sf001):
     cutoff = "2025-04-20 00:00:00"
     full = features.build_feature_matrix(features.Inputs(spark, sf001))
