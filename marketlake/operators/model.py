@@ -3,7 +3,7 @@
 Folds are rows of a table, not driver-side slices: each feature row is assigned to its
 test fold and to every fold whose training window holds it with one `explode`. Each
 fold's model is fitted with MLlib's distributed `GBTRegressor`; only the list of fold
-numbers (one per `step_days`) is brought to the driver to loop over the fits.
+numbers (one per `step_days`) is brought to the driver to start the fits, some side by side.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from marketlake.settings import FEATURES, WALK_FORWARD_DAYS
 DAY_S = 86_400
 #: Rows of a training set that one task holds.
 ROWS_IN_TASK = 200_000
+#: Folds that are fitted side by side.
+FITS_AT_ONCE = 8
 
 
 def with_label(features: DataFrame) -> DataFrame:
@@ -104,15 +106,17 @@ def walk_forward_scores(rows: DataFrame, features: Sequence[str] = FEATURES, see
     """Per fold, train on its train rows and score its test rows. `rows` come from `fold_rows`,
     best read from a table partitioned by fold and role. Returns (pair, date, fold, score)."""
     folds = sorted(r["fold"] for r in rows.where(F.col("role") == "test").select("fold").distinct().collect())
-    parts = []
-    for fold in folds:
+
+    def score(fold: int) -> DataFrame | None:
         train = rows.where((F.col("fold") == fold) & (F.col("role") == "train"))
         if train.limit(1).count() == 0:
-            continue
+            return None
         model = fit_fold(train, features, seed, max_iter, max_depth)
         test = rows.where((F.col("fold") == fold) & (F.col("role") == "test"))
-        parts.append(model.transform(test).select("pair", F.col("open_time").alias("date"), "fold",
-                                                  F.col("score").cast("double")))
+        return model.transform(test).select("pair", F.col("open_time").alias("date"), "fold", F.col("score").cast("double"))
+    # A fit is many jobs of few tasks, one after the other, so one fold alone leaves most of a cluster idle.
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        parts = [p for p in pool.map(inheritable_thread_target(rows.sparkSession)(score), folds, chunksize=1) if p is not None]
     if not parts:
         return rows.sparkSession.createDataFrame([], "pair string, date timestamp, fold int, score double")
     out = parts[0]

@@ -2,6 +2,7 @@
 
 import random
 import tempfile
+import threading
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,17 @@ def test_scores_repeat_exactly_however_rows_are_stored(spark, folds):
     assert first == again and len(first) > 1000
 
 
+def test_folds_are_fitted_side_by_side(folds, monkeypatch):
+    fit, met = md.fit_fold, threading.Barrier(2, timeout=60)
+
+    def meet_and_fit(*args):
+        met.wait()  # breaks unless another fold's fit begins too
+        return fit(*args)
+    monkeypatch.setattr(md, "fit_fold", meet_and_fit)
+    scores = md.walk_forward_scores(folds[1].where("fold < 2"), max_iter=1, max_depth=1)
+    assert {r["fold"] for r in scores.select("fold").distinct().collect()} == {0, 1}
+
+
 def test_settings_are_chosen_by_earlier_folds(spark, folds):
     splits, rows = folds
     path = tempfile.mkdtemp(prefix="settings-")
