@@ -74,6 +74,18 @@ def test_one_upsert_reaches_many_partitions(spark, small_tasks):
     assert march and march <= files(f"{out}/t")
 
 
+def test_many_partition_names_prune_folders(spark):
+    out = tempfile.mkdtemp(prefix="prune-")
+    rows = spark.createDataFrame([(1, "A/USD"), (2, "B/USD"), (3, None)], "id long, pair string")
+    store.write_table(rows, f"{out}/t", ["pair"])
+    touched = spark.range(3000).select(F.concat("id", F.lit("/USD")).alias("pair")).unionAll(rows.where("id > 1").select("pair"))
+    names = [r[0] for r in touched.select(store.partition_name(["pair"])).collect()]
+    found = store.read_table(spark, f"{out}/t", schema=rows.schema).where(store.in_partitions(["pair"], names))
+    assert {r["id"] for r in found.collect()} == {2, 3}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*pair", plan)
+
+
 def test_features_use_nothing_known_later(spark, sf001):
     cutoff = "2025-04-20 00:00:00"
     full = features.build_feature_matrix(features.Inputs(spark, sf001))
