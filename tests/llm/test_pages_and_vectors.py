@@ -1,6 +1,7 @@
 """Main text of pages, near-duplicate vectors and nearest neighbours."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import hash_forest, near_vectors
@@ -102,6 +103,18 @@ def test_vector_links_by_brute_force(spark, monkeypatch):
     assert near_vectors.near_duplicates(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("few", [1, 256, 1 << 40])
+def test_vector_links_of_single_precision_in_small_squares(spark, monkeypatch, few):
+    """Squares with few and with many near pairs count the same links."""
+    monkeypatch.setattr(near_vectors, "TILE", 90)
+    monkeypatch.setattr(near_vectors, "SIDE", 16)
+    monkeypatch.setattr(near_vectors, "FEW", few)
+    x, frame = vectors(spark, seed=1)
+    frame = frame.where(f"vec_id < {len(x)}").withColumn("embedding", F.col("embedding").cast("array<float>"))
+    found = {r["id"]: r["n_links"] for r in near_vectors.near_duplicates(frame).collect()}
+    assert [found[k] for k in range(len(x))] == (cosines(x.astype(np.float32).astype(float)) >= 0.9).sum(1).tolist()
+
+
 def test_nearest_vectors_by_brute_force(spark, monkeypatch):
     monkeypatch.setattr(hash_forest, "SHARD", 150)
     x, frame = vectors(spark, seed=1)
